@@ -17,6 +17,7 @@ from martkit.functions.decode import decode, encode_key
 from martkit.operators.keys import KeyedDimension, fixed_keys, rank_keys
 from martkit.operators.lookups import as_lookup
 from martkit.operators.quality import code_fanout, named_counts
+from martkit.session import run_concurrently
 from martkit.sources.tables import read_table
 
 SAMPLES = "mushroom_samples"
@@ -141,7 +142,9 @@ def fact(samples: DataFrame, family: KeyedDimension, habitat: KeyedDimension,
 
 
 def build(samples: DataFrame) -> MushroomMart:
-    family, habitat, season = dim_family(samples), dim_habitat(samples), dim_season(samples)
+    dims = run_concurrently({"family": lambda: dim_family(samples), "habitat": lambda: dim_habitat(samples),
+                             "season": lambda: dim_season(samples)})
+    family, habitat, season = dims["family"], dims["habitat"], dims["season"]
     klass = dim_class(samples)
     return MushroomMart(samples, family, habitat, season, klass, fact(samples, family, habitat, season))
 

@@ -29,7 +29,7 @@ from martkit.operators.convert import Field, column_profile, converted, first_pr
 from martkit.operators.keys import KeyedDimension, rank_keys
 from martkit.operators.lookups import as_lookup
 from martkit.operators.quality import distinct_variants, pk_violation_count
-from martkit.session import checkpoint
+from martkit.session import checkpoint, run_concurrently
 from martkit.sources.tables import read_table
 
 RAW = "traffic_count_rows"
@@ -200,13 +200,13 @@ class TrafficDimensions:
 
 def build_dimensions(spark: SparkSession, staged: DataFrame) -> TrafficDimensions:
     members = dimension_members(staged)
-    return TrafficDimensions(
-        calendar=dim_calendar(spark),
-        direction=dim_direction(members["direction"]),
-        hour=dim_hour(members["hour"]),
-        authority=dim_authority(members["authority"]),
-        road=dim_road(members["road"]),
-    )
+    built = run_concurrently({
+        "direction": lambda: dim_direction(members["direction"]),
+        "hour": lambda: dim_hour(members["hour"]),
+        "authority": lambda: dim_authority(members["authority"]),
+        "road": lambda: dim_road(members["road"]),
+    })
+    return TrafficDimensions(calendar=dim_calendar(spark), **built)
 
 
 # Fact -------------------------------------------------------------------------------------

@@ -70,6 +70,19 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Like ``checkpoint`` this cuts the lineage and fixes the rows, but it is written
+    column-wise and in parallel, which is much cheaper for wide rows. The folder is new
+    for every call, so concurrent jobs never share one.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/martkit-tables/{new_run_id()}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def shared_root(spark: SparkSession) -> str:
     """Folder for the job's own intermediate tables: the session's checkpoint folder."""
     return ensure_checkpoint_dir(spark).rstrip("/")
@@ -84,3 +97,16 @@ def new_run_id() -> str:
     """A unique, sortable name for one run of a job."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def run_concurrently(tasks: dict):
+    """Run independent driver-side steps (each submitting its own Spark jobs) at once.
+
+    Building several small dimensions is mostly job scheduling; running them side by
+    side lets their tasks share the cluster instead of waiting for each other.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
