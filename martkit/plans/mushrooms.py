@@ -18,6 +18,7 @@ from martkit.operators.keys import KeyedDimension, fixed_keys, rank_keys
 from martkit.operators.lookups import as_lookup
 from martkit.operators.quality import code_fanout, named_counts
 from martkit.session import run_concurrently
+from martkit.sources.catalog import publish, store_for
 from martkit.sources.tables import read_table
 
 SAMPLES = "mushroom_samples"
@@ -262,3 +263,21 @@ def unknown_codes_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def row_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return row_reconciliation(_mart(spark, base_dir))
+
+
+def build_mart(spark: SparkSession, base_dir: str, store=None) -> DataFrame:
+    """Publish the four dimensions and the fact together as ``mushroom_mart`` tables.
+
+    Rank keys shift when a new member sorts earlier, so dimensions and fact are always
+    rebuilt and swapped in together.
+    """
+    store = store or store_for(spark, "mushrooms")
+    mart = _mart(spark, base_dir)
+    published = publish(store, {
+        "mushroom_mart.dim_family": mart.family.df,
+        "mushroom_mart.dim_habitat": mart.habitat.df,
+        "mushroom_mart.dim_season": mart.season.df,
+        "mushroom_mart.dim_class": mart.klass.df,
+        "mushroom_mart.fact": mart.fact,
+    })
+    return published["mushroom_mart.fact"]

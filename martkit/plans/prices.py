@@ -20,6 +20,7 @@ from martkit.operators.cleaning import keep_keys_with_complete_row, rows_with_an
 from martkit.operators.keys import KeyedDimension, rank_keys
 from martkit.operators.lookups import as_lookup
 from martkit.operators.quality import duplicate_keys, named_counts
+from martkit.sources.catalog import publish, store_for
 from martkit.sources.tables import read_table
 
 QUOTES = "asset_quotes"
@@ -190,3 +191,20 @@ def asset_year_high_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def asset_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return asset_coverage(_mart(spark, base_dir))
+
+
+def build_mart(spark: SparkSession, base_dir: str, store=None) -> DataFrame:
+    """Publish staging, the asset and calendar dimensions and the fact as ``price_mart`` tables.
+
+    Every table of a run is written first and swapped in afterwards, so a rerun or a run
+    restarted after a stop ends with the same published tables and never appends.
+    """
+    store = store or store_for(spark, "prices")
+    mart = _mart(spark, base_dir)
+    published = publish(store, {
+        "price_mart.stage": mart.staged,
+        "price_mart.dim_asset": mart.asset.df,
+        "price_mart.dim_calendar": mart.calendar.df,
+        "price_mart.fact": mart.fact,
+    })
+    return published["price_mart.fact"]
