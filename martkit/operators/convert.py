@@ -108,9 +108,14 @@ def split_bad_rows(df: DataFrame, fields: list[Field]) -> tuple[DataFrame, DataF
     bad field. Good plus bad rows equal the input rows.
     """
     names = [f.name for f in fields]
-    marked = df.select(*names, first_problem(fields).alias("_problem"))
-    good = marked.where(F.col("_problem").isNull()).select(*[converted(f) for f in fields])
-    bad = marked.where(F.col("_problem").isNotNull()).select(
+    # The marker is computed once per row in a projection that also carries the (always
+    # non-negative) partition id. That id is nondeterministic, and the filters below read
+    # it, so Catalyst neither pushes them into the scan nor re-expands the marker inside
+    # them: the checks run once, and after any exchange that spreads the rows over cores.
+    marked = df.select(*names, first_problem(fields).alias("_problem"), F.spark_partition_id().alias("_split"))
+    placed = F.col("_split") >= 0
+    good = marked.where(F.col("_problem").isNull() & placed).select(*[converted(f) for f in fields])
+    bad = marked.where(F.col("_problem").isNotNull() & placed).select(
         *names, F.col("_problem.bad_column").alias("bad_column"), F.col("_problem.reason").alias("reason"))
     return good, bad
 

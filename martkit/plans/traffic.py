@@ -30,7 +30,7 @@ from martkit.operators.keys import KeyedDimension, rank_keys
 from martkit.operators.lookups import as_lookup
 from martkit.operators.quality import distinct_variants, pk_violation_count
 from martkit.session import checkpoint, run_concurrently
-from martkit.sources.tables import read_table
+from martkit.sources.tables import read_table, spread_scan
 
 RAW = "traffic_count_rows"
 
@@ -404,8 +404,13 @@ def count_points_approx(mart: TrafficMart, relative_sd: float = 0.01) -> DataFra
 
 # Jobs over a folder of input tables -------------------------------------------------------
 
+def read_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw count rows, spread over all cores ahead of the per-row typing."""
+    return spread_scan(read_table(spark, base_dir, RAW))
+
+
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, RAW)
+    return read_raw(spark, base_dir)
 
 
 def _mart(spark: SparkSession, base_dir: str) -> TrafficMart:

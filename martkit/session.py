@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 LOCAL_CONF = {
@@ -65,9 +66,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
     Used where later steps must see exactly the same rows and partitions as earlier
     ones (rank keys) and where recomputation after a lost executor must not change them.
+    Callers checkpoint small results (dimension members), so keeping them is cheap.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a checkpoint runs the plan a second time unless its rows are kept; keeping
+    # them (spilling to disk if needed) means the input is read and computed once.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
 
 
 def materialize(df: DataFrame) -> DataFrame:
