@@ -112,16 +112,20 @@ def column_check(raw: DataFrame) -> DataFrame:
 
 # Dimensions -------------------------------------------------------------------------------
 
-def dimension_members(staged: DataFrame) -> dict[str, DataFrame]:
+def member_rows(staged: DataFrame) -> DataFrame:
     """Distinct members of all four dimensions from one pass over the staged rows.
 
-    Grouping sets aggregate every set at once with map-side partial aggregation; the
-    small result is checkpointed so each dimension reads it without another scan.
+    Grouping sets aggregate every set at once with map-side partial aggregation; ``_set``
+    tells the sets apart. The result is small: one row per distinct member.
     """
     cols = list(dict.fromkeys(c for s in MEMBER_SETS.values() for c in s))
-    grouped = staged.groupingSets([list(s) for s in MEMBER_SETS.values()], *cols).agg(
+    return staged.groupingSets([list(s) for s in MEMBER_SETS.values()], *cols).agg(
         F.grouping_id().alias("_set"))
-    grouped = checkpoint(grouped)
+
+
+def split_members(grouped: DataFrame) -> dict[str, DataFrame]:
+    """The member rows of ``member_rows`` as one DataFrame per dimension."""
+    cols = list(dict.fromkeys(c for s in MEMBER_SETS.values() for c in s))
     members = {}
     for name, s in MEMBER_SETS.items():
         gid = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in s)
@@ -129,6 +133,11 @@ def dimension_members(staged: DataFrame) -> dict[str, DataFrame]:
     return members
 
 
+def dimension_members(staged: DataFrame) -> dict[str, DataFrame]:
+    """Members per dimension; checkpointed so each dimension reads them without another scan."""
+    return split_members(checkpoint(member_rows(staged)))
+
+
 def dim_direction(members: DataFrame) -> KeyedDimension:
     keyed = rank_keys(members.select(F.col("Direction_of_travel").alias("Direction_of_Travel")),
                       ["Direction_of_Travel"], DIRECTION_OFFSET, "k_Direction_of_Travel", "smallint")
@@ -199,7 +208,10 @@ class TrafficDimensions:
 
 
 def build_dimensions(spark: SparkSession, staged: DataFrame) -> TrafficDimensions:
-    members = dimension_members(staged)
+    return dimensions_from_members(spark, dimension_members(staged))
+
+
+def dimensions_from_members(spark: SparkSession, members: dict[str, DataFrame]) -> TrafficDimensions:
     built = run_concurrently({
         "direction": lambda: dim_direction(members["direction"]),
         "hour": lambda: dim_hour(members["hour"]),
