@@ -29,7 +29,7 @@ from martkit.operators.convert import Field, column_profile, converted, first_pr
 from martkit.operators.keys import KeyedDimension, rank_keys
 from martkit.operators.lookups import as_lookup
 from martkit.operators.quality import distinct_variants, pk_violation_count
-from martkit.session import checkpoint, run_concurrently
+from martkit.session import checkpoint, materialize, run_concurrently
 from martkit.sources.tables import read_table, spread_scan
 
 RAW = "traffic_count_rows"
@@ -273,7 +273,14 @@ class TrafficMart:
 
 
 def build(spark: SparkSession, raw: DataFrame) -> TrafficMart:
+    """Stage, build the dimensions and resolve the fact over ``raw``.
+
+    Typing is the costly per-row step, and both the dimension members and the fact need
+    the staged rows, so those are written once (typed, columnar) and read back by both,
+    instead of typing every raw row twice.
+    """
     staged, quarantined = stage_split(raw)
+    staged = materialize(staged)
     dims = build_dimensions(spark, staged)
     return TrafficMart(raw, staged, quarantined, dims, fact(staged, dims))
 
