@@ -120,6 +120,25 @@ def split_bad_rows(df: DataFrame, fields: list[Field]) -> tuple[DataFrame, DataF
     return good, bad
 
 
+def typed_or_raw(df: DataFrame, fields: list[Field], raw_prefix: str = "raw_") -> DataFrame:
+    """Every row once, ready to write good and bad rows in one pass partitioned by ``_bad``.
+
+    Good rows carry their converted fields under their own names; bad rows carry their
+    raw text under ``raw_prefix + name`` with ``bad_column`` and ``reason``. Each side's
+    columns are NULL on the other side's rows, which costs next to nothing in Parquet.
+    The marker is computed once per row: it is too costly for Catalyst to inline it into
+    every column that reads it.
+    """
+    names = [f.name for f in fields]
+    marked = df.select(*names, first_problem(fields).alias("_problem"))
+    bad = F.col("_problem").isNotNull()
+    return marked.select(
+        *[F.when(~bad, converted(f)).cast(f.spark_type).alias(f.name) for f in fields],
+        *[F.when(bad, F.col(n)).alias(raw_prefix + n) for n in names],
+        F.col("_problem.bad_column").alias("bad_column"), F.col("_problem.reason").alias("reason"),
+        bad.alias("_bad"))
+
+
 def column_profile(df: DataFrame, fields: list[Field]) -> DataFrame:
     """Per column: NULL values, over-wide text and values that do not convert.
 

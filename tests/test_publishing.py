@@ -123,3 +123,14 @@ def test_mart_rerun_replaces_never_appends(spark, tmp_path, build, query):
     second = build(spark, base, store_for(spark, "m", root))
     assert _bag(second) == first
     assert_same_bag(second, duckdb_rows(base, reference_sql.sql_text(query)))
+
+
+def test_one_pass_staging_equals_the_split(spark, tmp_path):
+    raw = _raw(spark, "odd")
+    store = store_for(spark, "traffic", str(tmp_path / "mart"))
+    traffic_load.ensure_mart_tables(store)
+    traffic_load.point_tables(store, traffic_load.write_staging(store, raw))
+    staged, quarantined = traffic.stage_split(raw)
+    assert _bag(spark.table(traffic_load.STAGE_TABLE)) == _bag(staged)
+    assert _bag(spark.table(traffic_load.QUARANTINE_TABLE)) == _bag(quarantined)
+    assert spark.table(traffic_load.STAGE_TABLE).schema == traffic_load.schema(traffic_load.STAGE_DDL)
