@@ -139,6 +139,17 @@ def typed_or_raw(df: DataFrame, fields: list[Field], raw_prefix: str = "raw_") -
         bad.alias("_bad"))
 
 
+def good_part(rows: DataFrame, fields: list[Field]) -> DataFrame:
+    """The converted good rows of a ``typed_or_raw`` result."""
+    return rows.where(~F.col("_bad")).select(*[f.name for f in fields])
+
+
+def bad_part(rows: DataFrame, fields: list[Field], raw_prefix: str = "raw_") -> DataFrame:
+    """The bad rows of a ``typed_or_raw`` result: raw text, ``bad_column`` and ``reason``."""
+    return rows.where(F.col("_bad")).select(
+        *[F.col(raw_prefix + f.name).alias(f.name) for f in fields], "bad_column", "reason")
+
+
 def column_profile(df: DataFrame, fields: list[Field]) -> DataFrame:
     """Per column: NULL values, over-wide text and values that do not convert.
 
