@@ -21,12 +21,10 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Edges have no direction. Repeated edges, loops and edges with a null end are allowed; a
     node that only has a loop is its own component, and a null end is ignored.
     """
-    pairs = edges.select(F.col(a).alias("x"), F.col(b).alias("y"))
-    nodes = (pairs.where(F.col("x") == F.col("y")).select(F.col("x").alias("node"))
-             .distinct())
-    links = stored(pairs.where(F.col("x") != F.col("y"))
-                   .select(F.greatest("x", "y").alias("node"), F.least("x", "y").alias("low"))
-                   .distinct())
+    pairs = stored(edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low"))
+                   .where(F.col(a).isNotNull() & F.col(b).isNotNull()).distinct())
+    nodes = pairs.where(F.col("node") == F.col("low")).select("node")
+    links = pairs.where(F.col("node") != F.col("low"))
     seen = None
     while True:
         links = stored(_to_smaller(_to_larger(links)))
