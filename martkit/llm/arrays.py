@@ -22,6 +22,8 @@ _BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uin
 _BYTE[_SEPARATORS] = 0
 _LOWERED = _BYTE.copy()
 _LOWERED[65:91] = _BYTE[97:123]
+_BARE = _LOWERED.copy()  # punctuation adds nothing to a word's hash
+_BARE[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 0
 _BASE = 0x9E3779B97F4A7C15
 _STEP = 1 << 15  # the tables of powers travel with every job, so they are kept small
 
@@ -33,7 +35,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_UP = _powers(_BASE, _STEP)
+POWERS = _powers(_BASE, _STEP)
 _DOWN = _powers(pow(_BASE, -1, 2**64), _STEP)
 
 
@@ -84,9 +86,14 @@ def word_bounds(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, ends, np.searchsorted(starts, at)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, lower: bool = False) -> np.ndarray:
-    """A 64-bit hash of every word; with ``lower``, the letters A-Z count as a-z."""
-    table, out, first = (_LOWERED if lower else _BYTE), np.empty(len(starts), np.uint64), 0
+def word_hashes(data: np.ndarray, starts: np.ndarray, lower: bool = False,
+                bare: bool = False) -> np.ndarray:
+    """A 64-bit hash of every word.
+
+    With ``lower``, the letters A-Z count as a-z; with ``bare``, ASCII punctuation doesn't
+    count either.
+    """
+    table, out, first = (_BARE if bare else _LOWERED if lower else _BYTE), np.empty(len(starts), np.uint64), 0
     while first < len(starts):
         begin = starts[first]
         last = int(np.searchsorted(starts, begin + _STEP, "right")) - 1
@@ -98,7 +105,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, lower: bool = False) -> np
             out[first] = _long_word(table[data[begin:end]])
         else:
             own = starts[first:last] - begin
-            value = table[data[begin:end]] * _UP[:end - begin]
+            value = table[data[begin:end]] * POWERS[:end - begin]
             out[first:last] = np.add.reduceat(value, own) * _DOWN[own]
         first = last
     return mixed(out)
@@ -109,7 +116,7 @@ def _long_word(value: np.ndarray) -> np.uint64:
     total, scale = 0, 1
     for k in range(0, len(value), _STEP):
         part = value[k:k + _STEP]
-        total += int(np.add.reduce(part * _UP[:len(part)])) * scale
+        total += int(np.add.reduce(part * POWERS[:len(part)])) * scale
         scale = scale * pow(_BASE, _STEP, 2**64) % 2**64
     return np.uint64(total % 2**64)
 

@@ -29,8 +29,8 @@ from .arrays import (flat_text, joined, runs, text_slices, whole_groups, window_
                      word_hashes)
 from .storage import stored
 
-TASK_WINDOWS = 2_000_000    # windows whose repeats are settled before they are sent
-INDEX_BYTES = 12_000_000    # text whose windows make up one block of the index
+TASK_WINDOWS = 1_000_000    # windows whose repeats are settled before they are sent
+INDEX_BYTES = 6_000_000     # text whose windows make up one block of the index
 TEXT_BYTES = 24_000_000     # text that is rewritten together
 LAST = 2**63 - 1
 FOUND = "part int, docs binary, starts binary, sources binary"
@@ -63,7 +63,7 @@ def cut_repeated_passages(docs: DataFrame, size: int = 13, id_column: str = "doc
     out = T.StructType([*docs.schema.fields, *added.fields])
     both = found.select("part", F.lit(0).alias("kind"), "docs", "starts", "sources").unionByName(
         texts.select(F.pmod("doc", F.lit(parts)).cast("int").alias("part"), F.lit(1).alias("kind"),
-                     "doc", "text", "row"), allowMissingColumns=True)
+                     "doc", "row"), allowMissingColumns=True)
     return (both.repartition("part").sortWithinPartitions("part", "kind")
             .mapInArrow(_rewritten(size, docs.columns.index(text_column)), out))
 
@@ -216,6 +216,9 @@ def _rewritten(size: int, text_at: int):
                     held.append(own)
                     continue
                 found = found or gathered(held)
+                row = own.column("row")
+                text = row.flatten()[text_at]
+                own = pa.RecordBatch.from_arrays([own.column("doc"), text, row], ["doc", "text", "row"])
                 for piece in text_slices([own]):
                     yield rewrite(piece, found)
 
