@@ -1,7 +1,8 @@
 """Benchmark items that occur in training texts, whole, edited or in part.
 
-Runs of three words of each item are counted over all texts, and the rarer half of them are
-the item's seeds. A text that has a seed is aligned with the item around it by the
+Runs of three words of each item are counted over all texts. Those in few texts are the
+item's seeds, and always the rarer half, so an item that leaked into very many texts has
+seeds too. A text that has a seed is aligned with the item around it by the
 Smith-Waterman algorithm, word by word, so that changed, added and missing words only lower
 the score. Benchmarks are small next to a corpus: they travel to the tasks in parts of at
 most ``PART_WORDS`` words, one pass over the texts for each part.
@@ -21,7 +22,7 @@ from .arrays import flat_text, joined, runs, text_slices, window_hashes, word_bo
 
 PART_WORDS = 5_000_000
 SEED = 3
-LEAST_SEEDS = 8
+FEW_TEXTS, FEW_SHARE = 100, 0.01  # a run of words in more texts than either is common
 MISMATCH = GAP = 0.5  # against 1 for a word that matches
 MATCHES = "doc_id long, item_id long, score double, first_word int, last_word int"
 
@@ -66,11 +67,14 @@ def _seeded(texts: DataFrame, rows: pd.DataFrame):
     counts = (texts.select("text").mapInArrow(_counted(known), "seed int, n long")
               .groupBy("seed").agg(F.sum("n").alias("n")).toPandas())
     often = np.zeros(len(known), np.int64)
+    total = counts.loc[counts["seed"] < 0, "n"].sum()
+    counts = counts[counts["seed"] >= 0]
     often[counts["seed"]] = counts["n"]
     often = often[np.searchsorted(known, seeds["gram"])]
     order = np.lexsort((seeds["place"], often, seeds["item"]))
     cuts = runs(seeds["item"][order]) if len(order) else [0]
-    keep = [order[a:a + max(LEAST_SEEDS, (b - a + 1) // 2)][:b - a] for a, b in zip(cuts[:-1], cuts[1:])]
+    rare = often[order] <= max(FEW_TEXTS, FEW_SHARE * total)
+    keep = [order[a:a + max(int(rare[a:b].sum()), (b - a + 1) // 2)] for a, b in zip(cuts[:-1], cuts[1:])]
     seeds = np.sort(seeds[joined(keep, np.int64)], order="gram")
     return (rows["item_id"].to_numpy(np.int64), words, first,
             tuple(np.ascontiguousarray(seeds[n]) for n in ("gram", "item", "place")))
@@ -92,17 +96,19 @@ def _hits(words: np.ndarray, first: np.ndarray, known: np.ndarray) -> tuple[np.n
 
 
 def _counted(known: np.ndarray):
-    """How many texts have each seed."""
+    """How many texts have each seed; the number of all texts under -1."""
     def work(batches):
-        total = np.zeros(len(known), np.int64)
+        total, texts = np.zeros(len(known), np.int64), 0
         for batch in text_slices(batches):
+            texts += batch.num_rows
             words, first = _words(batch.column("text"))
             place, seed = _hits(words, first, known)
             text = np.searchsorted(first, place, "right") - 1
             total += np.bincount(np.unique(text * len(known) + seed) % max(len(known), 1),
                                  minlength=len(known)).astype(np.int64)[:len(known)]
         some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(total[some])], ["seed", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(some, -1), pa.int32()),
+                                          pa.array(np.append(total[some], texts))], ["seed", "n"])
 
     return work
 
