@@ -16,14 +16,14 @@ per-column profile. All are column expressions, evaluated in one pass per output
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# \A and \z, as $ would let a final line break pass.
+INTEGER_TEXT = r"\A-?[0-9]+\z"
+DECIMAL_TEXT = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+TIMESTAMP_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 NOT_A_NUMBER = "not a number"
 NOT_A_DATE = "not a date"
@@ -111,7 +111,7 @@ def split_bad_rows(df: DataFrame, fields: list[Field]) -> tuple[DataFrame, DataF
     # The marker is computed once per row in a projection that also carries the (always
     # non-negative) partition id. That id is nondeterministic, and the filters below read
     # it, so Catalyst neither pushes them into the scan nor re-expands the marker inside
-    # them: the checks run once, and after any exchange that spreads the rows over cores.
+    # them: the checks run once.
     marked = df.select(*names, first_problem(fields).alias("_problem"), F.spark_partition_id().alias("_split"))
     placed = F.col("_split") >= 0
     good = marked.where(F.col("_problem").isNull() & placed).select(*[converted(f) for f in fields])
@@ -167,12 +167,3 @@ def column_profile(df: DataFrame, fields: list[Field]) -> DataFrame:
         entries.append(F.struct(F.lit(f.name).alias("column_name"), F.col(f"n{i}").alias("nulls"),
                                 F.col(f"l{i}").alias("too_long"), F.col(f"b{i}").alias("bad_type")))
     return df.agg(*aggs).select(F.inline(F.array(*entries)))
-
-
-def all_text(df: DataFrame, fields: list[Field]) -> DataFrame:
-    """Select the declared fields in file order as text."""
-    return df.select(*[F.col(f.name).cast("string") for f in fields])
-
-
-def any_of(cols: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, cols)

@@ -1,22 +1,30 @@
 """Fact-to-dimension lookups with a broadcast that is checked against the dimension's size.
 
-A dimension is broadcast only when its exact row count is known and within the limit
-(``martkit.broadcast.maxRows``, default 2,000,000 rows). Beyond that the join is left to
-Spark's sort-merge join, where adaptive execution splits skewed keys.
+A dimension is broadcast only when its exact row count is known and its size, estimated
+from that count and its columns, is within a limit (``martkit.broadcast.maxBytes``, default
+256 MB). Beyond that the join is left to Spark's sort-merge join, where adaptive execution
+splits skewed keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from martkit.operators.keys import KeyedDimension
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
+TEXT_BYTES, OTHER_BYTES = 128, 16  # one value in memory; dimension texts are names and codes
 
 
 def broadcast_limit(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("martkit.broadcast.maxRows", str(DEFAULT_BROADCAST_ROWS)))
+    return int(df.sparkSession.conf.get("martkit.broadcast.maxBytes", str(DEFAULT_BROADCAST_BYTES)))
+
+
+def estimated_bytes(df: DataFrame, rows: int) -> int:
+    """Size of ``rows`` rows with the columns of ``df``."""
+    return rows * sum(TEXT_BYTES if isinstance(f.dataType, StringType) else OTHER_BYTES for f in df.schema)
 
 
 def sized(df: DataFrame) -> KeyedDimension:
@@ -30,16 +38,6 @@ def as_lookup(dim: KeyedDimension | DataFrame, rows: int | None = None) -> DataF
         df, rows = dim.df, dim.rows
     else:
         df = dim
-    if rows is not None and rows <= broadcast_limit(df):
+    if rows is not None and estimated_bytes(df, rows) <= broadcast_limit(df):
         return F.broadcast(df)
     return df
-
-
-def lookup(fact: DataFrame, dim: KeyedDimension | DataFrame, on, how: str = "inner",
-           rows: int | None = None) -> DataFrame:
-    """Equi-join a fact to one dimension (inner drops unmatched and NULL keys; left keeps them)."""
-    return fact.join(as_lookup(dim, rows), on, how)
-
-
-def null_safe_equal(left: Column, right: Column) -> Column:
-    return left.eqNullSafe(right)

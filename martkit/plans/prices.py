@@ -1,6 +1,6 @@
 """Price mart: daily asset quotes cleaned, keyed by asset and calendar day.
 
-Steps: keep quotes whose row number belongs to a quote with all four prices, rank the
+Steps: keep quotes with all four prices, rank the
 asset names into keys from 1001, generate the 2012-2025 calendar, and resolve the fact
 through two inner lookups. The calendar's size follows from its bounds and the asset
 dimension's size is counted while its keys are assigned, so both lookups broadcast only
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators import calendar as cal
-from martkit.operators.cleaning import keep_keys_with_complete_row, rows_with_any_null
+from martkit.operators.cleaning import rows_complete, rows_with_any_null
 from martkit.operators.keys import KeyedDimension, rank_keys
 from martkit.operators.lookups import as_lookup
 from martkit.operators.quality import duplicate_keys, named_counts
@@ -39,8 +39,12 @@ def null_profile(raw: DataFrame) -> DataFrame:
 
 
 def stage(raw: DataFrame) -> DataFrame:
-    """Quotes whose row number belongs to a quote with all four prices present."""
-    return keep_keys_with_complete_row(raw, "column1", PRICE_COLUMNS)
+    """Quotes with all four prices present.
+
+    Quotes with the same row number are copies, so this keeps the row numbers that have a
+    complete quote, without a join.
+    """
+    return rows_complete(raw, PRICE_COLUMNS)
 
 
 def dim_asset(staged: DataFrame) -> KeyedDimension:
@@ -83,24 +87,22 @@ def build(spark: SparkSession, raw: DataFrame) -> PriceMart:
     return PriceMart(raw, staged, asset, calendar, fact(staged, asset, calendar))
 
 
-def _fact_with_labels(mart: PriceMart) -> DataFrame:
-    days = KeyedDimension(mart.calendar.df.select("bkDateKey", "Year", "DayOfYear"), mart.calendar.rows)
-    return (mart.fact
-            .join(as_lookup(days), "bkDateKey", "inner")
-            .join(as_lookup(mart.asset), "CryptoID", "inner"))
+def quotes_in_calendar(staged: DataFrame, *columns: str) -> DataFrame:
+    """Staged quotes of calendar days, with the given calendar columns.
+
+    Reports by asset name need no asset keys: the asset dimension holds every staged name.
+    """
+    spark = staged.sparkSession
+    days = dim_calendar(spark)
+    side = KeyedDimension(days.df.select(F.col("Date").alias("date"), *columns), days.rows)
+    return staged.join(as_lookup(side), "date", "inner").withColumnRenamed("crypto_name", "Crypto")
 
 
-def year_end_close(mart: PriceMart) -> DataFrame:
+def year_end_close(staged: DataFrame) -> DataFrame:
     """Each asset's close on the last calendar day of each year (31 December)."""
-    lengths = cal.calendar_year_length(mart.calendar.df)
-    last_days = (mart.calendar.df.select("bkDateKey", "Year", "DayOfYear")
-                 .join(lengths, "Year")
-                 .where(F.col("DayOfYear") == F.col("DaysInYear"))
-                 .select("bkDateKey", "Year"))
-    return (mart.fact
-            .join(as_lookup(last_days, mart.calendar.rows), "bkDateKey", "inner")
-            .join(as_lookup(mart.asset), "CryptoID", "inner")
-            .select("Crypto", "Year", "ClosePrice"))
+    last = (F.month("date") == 12) & (F.dayofmonth("date") == 31)
+    return quotes_in_calendar(staged.where(last), "Year").select(
+        "Crypto", "Year", F.col("close").alias("ClosePrice"))
 
 
 def row_reconciliation(mart: PriceMart) -> DataFrame:
@@ -123,26 +125,60 @@ def fact_key_check(mart: PriceMart) -> DataFrame:
     return duplicate_keys(mart.fact, ["CryptoID", "bkDateKey"], "copies")
 
 
-def unmatched_dates(mart: PriceMart) -> DataFrame:
+def unmatched_dates(staged: DataFrame) -> DataFrame:
     """Staged quotes whose date finds no calendar day, per asset name and date."""
-    days = mart.calendar.df.select(F.col("Date").alias("date"))
-    lost = mart.staged.join(as_lookup(days, mart.calendar.rows), "date", "left_anti")
+    calendar = dim_calendar(staged.sparkSession)
+    days = calendar.df.select(F.col("Date").alias("date"))
+    lost = staged.join(as_lookup(days, calendar.rows), "date", "left_anti")
     return lost.groupBy("crypto_name", "date").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def asset_year_high(mart: PriceMart) -> DataFrame:
-    return (_fact_with_labels(mart).groupBy("Crypto", "Year")
-            .agg(F.max("HighPrice").alias("MaxHigh")))
+def asset_year_high(staged: DataFrame) -> DataFrame:
+    return quotes_in_calendar(staged, "Year").groupBy("Crypto", "Year").agg(F.max("high").alias("MaxHigh"))
 
 
-def asset_coverage(mart: PriceMart) -> DataFrame:
-    """Fact rows per asset and year against the number of days in that year."""
-    lengths = cal.calendar_year_length(mart.calendar.df)
-    per_year = _fact_with_labels(mart).groupBy("Crypto", "Year").agg(F.count(F.lit(1)).alias("quote_rows"))
-    return per_year.join(as_lookup(lengths, mart.calendar.rows), "Year", "inner").select(
+def asset_coverage(staged: DataFrame) -> DataFrame:
+    """Quotes per asset and year against the number of days in that year."""
+    calendar = dim_calendar(staged.sparkSession)
+    lengths = cal.calendar_year_length(calendar.df)
+    per_year = (quotes_in_calendar(staged, "Year").groupBy("Crypto", "Year")
+                .agg(F.count(F.lit(1)).alias("quote_rows")))
+    return per_year.join(as_lookup(lengths, calendar.rows), "Year", "inner").select(
         "Crypto", "Year", "quote_rows", F.col("DaysInYear").cast("int"))
 
 
+def weekly_bars(staged: DataFrame) -> DataFrame:
+    """Open, high, low, close and traded quantity per asset and calendar week.
+
+    A repeated row number counts once. The week opens with its earliest quote and closes
+    with its latest, by date and then row number.
+    """
+    when = F.struct("date", "column1")
+    return (quotes_in_calendar(staged.dropDuplicates(["column1"]), "Year", "Week")
+            .groupBy("Crypto", "Year", "Week")
+            .agg(F.min("date").alias("FirstDate"), F.max("date").alias("LastDate"),
+                 F.min_by("open", when).alias("OpenPrice"), F.max("high").alias("HighPrice"),
+                 F.min("low").alias("LowPrice"), F.max_by("close", when).alias("ClosePrice"),
+                 F.sum("volume").alias("Quantity"), F.count_distinct("date").alias("QuoteDays")))
+
+
+def weekday_returns(staged: DataFrame) -> DataFrame:
+    """Mean and spread of the change since the day before, per asset and day of the week.
+
+    The day before is found by an equi-join on asset and date, so one asset with very many
+    quotes is spread over all tasks.
+    """
+    daily = (quotes_in_calendar(staged, "DayOfWeek", "DayName")
+             .groupBy("Crypto", "date", "DayOfWeek", "DayName")
+             .agg(F.max_by("close", "column1").alias("close")))
+    before = daily.select("Crypto", F.date_add("date", 1).alias("date"), F.col("close").alias("_before"))
+    change = F.col("close") / F.col("_before") - 1
+    return (daily.join(before.where(F.col("_before") != 0), ["Crypto", "date"])
+            .groupBy("Crypto", "DayOfWeek", "DayName")
+            .agg(F.count(F.lit(1)).alias("Returns"), F.avg(change).alias("MeanReturn"),
+                 F.stddev_samp(change).alias("StdDevReturn")))
+
+
 # Jobs over a folder of input tables -------------------------------------------------------
 
 def _mart(spark: SparkSession, base_dir: str) -> PriceMart:
@@ -166,7 +202,7 @@ def fact_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def year_end_close_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return year_end_close(_mart(spark, base_dir))
+    return year_end_close(stage_job(spark, base_dir))
 
 
 def row_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,29 +218,38 @@ def fact_key_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unmatched_dates_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return unmatched_dates(_mart(spark, base_dir))
+    return unmatched_dates(stage_job(spark, base_dir))
 
 
 def asset_year_high_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return asset_year_high(_mart(spark, base_dir))
+    return asset_year_high(stage_job(spark, base_dir))
 
 
 def asset_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return asset_coverage(_mart(spark, base_dir))
+    return asset_coverage(stage_job(spark, base_dir))
+
+
+def weekly_bars_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weekly_bars(stage_job(spark, base_dir))
+
+
+def weekday_returns_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weekday_returns(stage_job(spark, base_dir))
 
 
 def build_mart(spark: SparkSession, base_dir: str, store=None) -> DataFrame:
     """Publish staging, the asset and calendar dimensions and the fact as ``price_mart`` tables.
 
+    The cleaned quotes are written once; the dimension and the fact read them back.
     Every table of a run is written first and swapped in afterwards, so a rerun or a run
     restarted after a stop ends with the same published tables and never appends.
     """
     store = store or store_for(spark, "prices")
-    mart = _mart(spark, base_dir)
+    staged = publish(store, {"price_mart.stage": stage_job(spark, base_dir)})["price_mart.stage"]
+    asset, calendar = dim_asset(staged), dim_calendar(spark)
     published = publish(store, {
-        "price_mart.stage": mart.staged,
-        "price_mart.dim_asset": mart.asset.df,
-        "price_mart.dim_calendar": mart.calendar.df,
-        "price_mart.fact": mart.fact,
+        "price_mart.dim_asset": asset.df,
+        "price_mart.dim_calendar": calendar.df,
+        "price_mart.fact": fact(staged, asset, calendar),
     })
     return published["price_mart.fact"]

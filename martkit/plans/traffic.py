@@ -30,7 +30,7 @@ from martkit.operators.keys import KeyedDimension, rank_keys
 from martkit.operators.lookups import as_lookup
 from martkit.operators.quality import distinct_variants, pk_violation_count
 from martkit.session import checkpoint, materialize, run_concurrently
-from martkit.sources.tables import read_table, spread_scan
+from martkit.sources.tables import read_table
 
 RAW = "traffic_count_rows"
 
@@ -91,6 +91,10 @@ MEMBER_SETS = {
     "authority": AUTHORITY_SOURCE,
 }
 
+# What the dimensions and the fact read of a staged row.
+MART_SOURCE = list(dict.fromkeys(
+    ["Count_point_id", "Count_date", *(c for s in MEMBER_SETS.values() for c in s), "Latitude", "Longitude", *COUNTS]))
+
 FACT_COLUMNS = ["Count_point_id", "kDate", "k_Direction_of_Travel", "k_Hour", "k_Local_Authority_ID",
                 "k_Road_Category", "Latitude", "Longitude"] + COUNTS
 
@@ -183,11 +187,12 @@ def dim_authority(candidates: DataFrame) -> AuthorityDimension:
     few spellings however many count rows carry it.
     """
     order = [F.col(c).asc_nulls_first() for c in AUTHORITY_PRECEDENCE]
-    ranked = candidates.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("Local_authority_id").orderBy(*order)))
     no_id = F.col("Local_authority_id").isNull()
-    kept = _as_authority(ranked.where(~no_id & (F.col("_rank") == 1)))
-    rejected = ranked.where(no_id | (F.col("_rank") > 1))
+    # Tuples without an id need no rank, and would all meet in one task.
+    ranked = candidates.where(~no_id).withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("Local_authority_id").orderBy(*order)))
+    kept = _as_authority(ranked.where(F.col("_rank") == 1))
+    rejected = ranked.where(F.col("_rank") > 1).drop("_rank").unionByName(candidates.where(no_id))
     rejected = _as_authority(rejected).withColumn(
         "reject_reason", F.when(F.col("Local_Authority_ID").isNull(), F.lit("null key")).otherwise(F.lit("duplicate key")))
     kept = checkpoint(kept)
@@ -277,10 +282,10 @@ def build(spark: SparkSession, raw: DataFrame) -> TrafficMart:
 
     Typing is the costly per-row step, and both the dimension members and the fact need
     the staged rows, so those are written once (typed, columnar) and read back by both,
-    instead of typing every raw row twice.
+    instead of typing every raw row twice. Only the columns that they use are written.
     """
     staged, quarantined = stage_split(raw)
-    staged = materialize(staged)
+    staged = materialize(staged.select(*MART_SOURCE))
     dims = build_dimensions(spark, staged)
     return TrafficMart(raw, staged, quarantined, dims, fact(staged, dims))
 
@@ -424,8 +429,8 @@ def count_points_approx(mart: TrafficMart, relative_sd: float = 0.01) -> DataFra
 # Jobs over a folder of input tables -------------------------------------------------------
 
 def read_raw(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw count rows, spread over all cores ahead of the per-row typing."""
-    return spread_scan(read_table(spark, base_dir, RAW))
+    """The raw count rows as delivered."""
+    return read_table(spark, base_dir, RAW)
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:

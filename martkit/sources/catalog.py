@@ -96,14 +96,12 @@ def point_tables(store: MartStore, paths: dict[str, tuple[str, StructType]]) ->
 def publish(store: MartStore, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write every table's new version first, then point the catalog at all of them.
 
-    If a table exists with a declared schema, rows are conformed to it, so reloading
-    keeps the declared types.
+    A published table takes the columns and types of the rows given, also where an earlier
+    version had others. Callers with a declared schema ``conform`` their rows to it.
     """
     spark = store.spark
     written = {}
     for table, df in tables.items():
-        if spark.catalog.tableExists(table):
-            df = conform(df, spark.table(table).schema)
         path = write_version(store, table, df)
         written[table] = (path, spark.read.parquet(path).schema)
     point_tables(store, written)

@@ -16,21 +16,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     columns and row groups it uses.
     """
     return spark.read.parquet(table_path(base_dir, name))
-
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when a scan arrives in fewer splits than there are cores.
-
-    A Parquet file with a single row group is read by one task, so heavy per-row work
-    after the scan (typing 35 text columns, say) would run on one core. Large inputs
-    arrive in many more splits than cores, and then this adds no exchange at all.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
-    """Read a table or view of the session catalog by a one-, two- or three-part name."""
-    return spark.table(name)

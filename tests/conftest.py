@@ -15,7 +15,7 @@ import pytest
 from martkit.session import local_session
 
 TABLES = ["order_lines", "sales_territories", "sales_channels", "sales_calendar", "asset_quotes",
-          "mushroom_samples", "traffic_count_rows"]
+          "mushroom_samples", "traffic_count_rows", "traffic_recount_rows"]
 
 
 def data_root() -> str:
