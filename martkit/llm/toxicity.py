@@ -4,8 +4,8 @@ A disguised word is read as a noisy message: digits and signs may stand for lett
 (``1d10t``), letters may be repeated (``idioooot``) or set apart (``i d i o t``). Viterbi
 decoding finds the likeliest plain word on the lattice of readings, under a character model
 that is counted from the whole corpus. The restored words and their beginnings are the
-features of a logistic regression. The features are chosen by counting all labelled texts;
-the weights are fitted on at most ``SAMPLE`` of them.
+features of a logistic regression, which is fitted on at most ``SAMPLE`` labelled texts. That
+many labels fit into every task, so no text is shuffled.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from .charmodel import CharModel, count_grams, fit, letter_table
 from .language import held_out
 from .storage import stored
 
-SAMPLE = 50_000     # labelled texts that the weights are fitted on
+SAMPLE = 40_000     # labelled texts that the classifier is fitted on
 FEATURES = 20_000   # features with a weight
 BEGINNINGS = (5, 6, 7)
 ALPHABET = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïñòóôõöøùúûüßœ"
@@ -213,18 +213,19 @@ def _scored(shared, known: np.ndarray, weight: np.ndarray):
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column) -> DataFrame:
     """Return doc_id and score (0 to 1) for every row of ``docs``.
 
-    Labels (doc_id, toxic 0 or 1) are used for the rows where ``learn`` is true; rows without
-    a label or text teach nothing. A text without words gets the score that the fitted
+    Labels (doc_id, toxic 0 or 1) are used where ``learn``, a condition on doc_id, is true;
+    rows without a label or text teach nothing. A text without words gets the score that the fitted
     constant gives. Without any toxic label all scores are low. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     plain = fit(stored(count_grams(texts.withColumn("model", F.lit("text")), 3)), 3)
     shared = docs.sparkSession.sparkContext.broadcast(plain.tables())
-    taught = stored(texts.where(learn & F.col("text").isNotNull())
-                    .join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
-                    .select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text"))
-    counts = stored(taught.select("toxic", "text")
-                    .mapInArrow(_counted(shared), "feature long, toxic long, n long")
+    sample = (labels.where(learn & F.col("toxic").isNotNull())
+              .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE))
+    taught = stored(texts.where(F.col("text").isNotNull()).join(F.broadcast(sample), "doc_id")
+                    .select("toxic", "text"))
+    counts = stored(taught.mapInArrow(_counted(shared), "feature long, toxic long, n long")
                     .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")))
     total = taught.agg(F.sum("toxic"), F.count("*")).first()
     usual = (total[0] or 0) / max(total[1], 1)
@@ -233,11 +234,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column) -> DataFra
               .orderBy((F.col("toxic") - usual * F.col("n")).desc(), "feature").limit(FEATURES))
     known = np.sort(np.array([r.feature for r in chosen.select("feature").collect()],
                              np.int64).view(np.uint64))
-    sample = (taught.orderBy(F.xxhash64("doc_id")).limit(SAMPLE).select("toxic", "text")
-              .mapInArrow(_hits(shared, known), "toxic int, features array<int>").toPandas())
-    size = sample["features"].map(len).to_numpy(np.int64)
-    weight = fit_weights(sample["toxic"].to_numpy(float), np.repeat(np.arange(len(sample)), size),
-                         joined(list(sample["features"]), np.int64).astype(np.int64), len(known))
+    rows = taught.mapInArrow(_hits(shared, known), "toxic int, features array<int>").toPandas()
+    size = rows["features"].map(len).to_numpy(np.int64)
+    weight = fit_weights(rows["toxic"].to_numpy(float), np.repeat(np.arange(len(rows)), size),
+                         joined(list(rows["features"]), np.int64).astype(np.int64), len(known))
     return texts.mapInArrow(_scored(shared, known, weight), "doc_id long, score double")
 
 
