@@ -64,7 +64,8 @@ def _seeded(texts: DataFrame, rows: pd.DataFrame):
     seeds = np.concatenate(seeds) if seeds else np.rec.fromarrays([np.zeros(0, np.uint64), *np.zeros(
         (2, 0), np.int64)], names="gram,item,place")
     known = np.unique(seeds["gram"])
-    counts = (texts.select("text").mapInArrow(_counted(known), "seed int, n long")
+    sizes = sorted({min(SEED, int(n)) for n in np.diff(first) if n})
+    counts = (texts.select("text").mapInArrow(_counted(known, sizes), "seed int, n long")
               .groupBy("seed").agg(F.sum("n").alias("n")).toPandas())
     often = np.zeros(len(known), np.int64)
     total = counts.loc[counts["seed"] < 0, "n"].sum()
@@ -76,17 +77,17 @@ def _seeded(texts: DataFrame, rows: pd.DataFrame):
     rare = often[order] <= max(FEW_TEXTS, FEW_SHARE * total)
     keep = [order[a:a + max(int(rare[a:b].sum()), (b - a + 1) // 2)] for a, b in zip(cuts[:-1], cuts[1:])]
     seeds = np.sort(seeds[joined(keep, np.int64)], order="gram")
-    return (rows["item_id"].to_numpy(np.int64), words, first,
+    return (rows["item_id"].to_numpy(np.int64), words, first, sizes,
             tuple(np.ascontiguousarray(seeds[n]) for n in ("gram", "item", "place")))
 
 
-def _hits(words: np.ndarray, first: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hits(words: np.ndarray, first: np.ndarray, known: np.ndarray, sizes: list[int]) -> np.ndarray:
     """Words of the texts where a known run of words begins, and its place in ``known``."""
     if not len(known) or not len(words):
         return np.zeros((2, 0), np.int64)
     of = np.repeat(np.arange(len(first) - 1), np.diff(first))
     found = []
-    for size in range(1, SEED + 1):
+    for size in sizes:
         grams = window_hashes(words, size)
         at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
         same = np.flatnonzero((known[at] == grams))
@@ -95,14 +96,14 @@ def _hits(words: np.ndarray, first: np.ndarray, known: np.ndarray) -> tuple[np.n
     return np.concatenate(found, 1)
 
 
-def _counted(known: np.ndarray):
+def _counted(known: np.ndarray, sizes: list[int]):
     """How many texts have each seed; the number of all texts under -1."""
     def work(batches):
         total, texts = np.zeros(len(known), np.int64), 0
         for batch in text_slices(batches):
             texts += batch.num_rows
             words, first = _words(batch.column("text"))
-            place, seed = _hits(words, first, known)
+            place, seed = _hits(words, first, known, sizes)
             text = np.searchsorted(first, place, "right") - 1
             total += np.bincount(np.unique(text * len(known) + seed) % max(len(known), 1),
                                  minlength=len(known)).astype(np.int64)[:len(known)]
@@ -138,13 +139,13 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
 
 
 def _aligned(index, least: float):
-    names, items, bounds, (grams, item_of, place_of) = index
+    names, items, bounds, sizes, (grams, item_of, place_of) = index
 
     def work(batches):
         known = np.unique(grams)
         for batch in text_slices(batches):
             words, first = _words(batch.column("text"))
-            place, seed = _hits(words, first, known)
+            place, seed = _hits(words, first, known, sizes)
             low, high = (np.searchsorted(grams, known[seed], side) for side in ("left", "right"))
             entry = np.repeat(low, high - low) + joined([np.arange(n) for n in high - low], np.int64)
             place = np.repeat(place, high - low)
