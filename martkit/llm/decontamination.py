@@ -2,7 +2,7 @@
 
 Runs of three words of each item are counted over all texts. Those in few texts are the
 item's seeds, and always the rarer half, so an item that leaked into very many texts has
-seeds too. A text that has a seed is aligned with the item around it by the
+seeds too. A text that has two seeds near one another is aligned with the item there by the
 Smith-Waterman algorithm, word by word, so that changed, added and missing words only lower
 the score. Benchmarks are small next to a corpus: they travel to the tasks in parts of at
 most ``PART_WORDS`` words, one pass over the texts for each part.
@@ -138,6 +138,15 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
     return best
 
 
+def _supported(tries: np.ndarray, hits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Stretches with two seeds in them or next to them; short items need only one."""
+    beside = (np.diff(tries[:, :2], axis=0) == 0).all(1) & (np.diff(tries[:, 2]) == 1)
+    enough = (hits > 1) | (lengths[tries[:, 1]] < 2 * SEED)
+    enough[1:] |= beside
+    enough[:-1] |= beside
+    return enough
+
+
 def _aligned(index, least: float):
     names, items, bounds, sizes, (grams, item_of, place_of) = index
 
@@ -153,7 +162,9 @@ def _aligned(index, least: float):
             length = np.diff(bounds)[item]
             # Seeds of one copy lie near one diagonal; each stretch of an item's length is tried.
             stretch = (place - place_of[entry] - first[text]) // np.maximum(length, 1)
-            tries = np.unique(np.stack([text, item, stretch], 1).astype(np.int64), axis=0)
+            tries, hits = np.unique(np.stack([text, item, stretch], 1).astype(np.int64), axis=0,
+                                    return_counts=True)
+            tries = tries[_supported(tries, hits, np.diff(bounds))]
             best: dict[tuple[int, int], tuple] = {}
             for t, i, s in tries.tolist():
                 own, n = items[bounds[i]:bounds[i + 1]], int(bounds[i + 1] - bounds[i])
