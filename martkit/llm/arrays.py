@@ -61,7 +61,10 @@ def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_slices(batches, text: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices of about ``limit`` bytes of text, one row at least."""
+    """The rows of ``batches`` in slices of about ``limit`` bytes of text, one row at least.
+
+    Python workers outlive their tasks, so memory that Arrow no longer uses is given back.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -71,6 +74,7 @@ def text_slices(batches, text: str = "text", limit: int = SLICE_BYTES) -> Iterat
             last = max(first + 1, int(np.searchsorted(at, at[first] + limit, "right")) - 1)
             yield batch.slice(first, last - first)
             first = last
+            pa.default_memory_pool().release_unused()
 
 
 def word_bounds(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

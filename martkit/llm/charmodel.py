@@ -23,6 +23,7 @@ BETWEEN = b" \n "  # ends a word and is the context of the next one's first lett
 DISCOUNT = 0.75
 MAX_GRAMS = 5_000_000  # distinct n-grams that one task can hold for scoring
 UNKNOWN = 1 / 4096
+OUTPUT_ROWS = 50_000
 
 
 def letter_table() -> np.ndarray:
@@ -83,11 +84,13 @@ def count_grams(texts: DataFrame, order: int = 4) -> DataFrame:
             if sum(len(n) for _, _, n in held) > 1_000_000:
                 held = list(_added_up(held, order))
         for name, rows, n in _added_up(held, order):
-            text = rows.astype(np.uint32).tobytes().decode("utf-32-le")
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([name] * len(n)), pa.array([text[k:k + order] for k in
-                                                      range(0, len(text), order)]), pa.array(n)],
-                ["model", "gram", "n"])
+            for first in range(0, len(n), OUTPUT_ROWS):
+                own = n[first:first + OUTPUT_ROWS]
+                text = rows[first:first + OUTPUT_ROWS].astype(np.uint32).tobytes().decode("utf-32-le")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name] * len(own)), pa.array([text[k:k + order] for k in
+                                                            range(0, len(text), order)]), pa.array(own)],
+                    ["model", "gram", "n"])
 
     return (texts.select("text", "model").mapInArrow(count, "model string, gram string, n long")
             .groupBy("model", "gram").agg(F.sum("n").alias("n")))

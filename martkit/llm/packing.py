@@ -28,6 +28,7 @@ from .storage import stored
 
 BUCKETS = 64
 KNOWN_WORDS = 2_000_000  # words whose ids a Python worker remembers
+ENCODED_WORDS = 5_000    # words tokenized at once; their encodings take much more room than their ids
 PIECES = "doc_id long, piece int, start long, length long, ids array<int>, ids_crc32 long"
 
 
@@ -153,7 +154,8 @@ class _Words:
         new = np.flatnonzero(~known)
         if len(new):
             text = [data[starts[w]:ends[w]].tobytes().decode() for w in where[new]]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(text, add_special_tokens=False)]
+            found = [e.ids for k in range(0, len(text), ENCODED_WORDS) for e in
+                     self.tokenizer.encode_batch_fast(text[k:k + ENCODED_WORDS], add_special_tokens=False)]
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             slots = len(self.begin) - 1 + np.arange(len(new))
             self.ids = np.concatenate((self.ids, np.fromiter((i for f in found for i in f), np.int32,
