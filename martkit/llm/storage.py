@@ -8,21 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martkit.session import materialize
 
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark deletes a query's shuffle files as soon as the query has ended, and sends texts to
+# Python in batches of bounded size, however long they are.
+SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+            "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
 
 
 @contextmanager
-def _shuffle_files_dropped(spark: SparkSession):
-    """Let Spark delete a query's shuffle files as soon as the query has ended."""
-    before = spark.conf.get(_CLEANUP, None)
-    spark.conf.set(_CLEANUP, "true")
+def _settings(spark: SparkSession):
+    before = {name: spark.conf.get(name, None) for name in SETTINGS}
+    for name, value in SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(_CLEANUP)
-        else:
-            spark.conf.set(_CLEANUP, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -31,5 +35,5 @@ def stored(df: DataFrame) -> DataFrame:
     Later steps then start from files that every executor can read, so losing an executor
     costs no recomputation, and the shuffle files behind ``df`` are no longer needed.
     """
-    with _shuffle_files_dropped(df.sparkSession):
+    with _settings(df.sparkSession):
         return materialize(df)
