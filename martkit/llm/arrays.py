@@ -6,6 +6,7 @@ functions work on the UTF-8 bytes of many texts at once, so nothing loops over w
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,11 +61,20 @@ def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
-def text_slices(batches, text: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices of about ``limit`` bytes of text, one row at least.
+def give_back_memory() -> None:
+    """Return memory that is no longer used to the system.
 
-    Python workers outlive their tasks, so memory that Arrow no longer uses is given back.
+    Python workers outlive their tasks and would keep it while other stages run. Where the C
+    library has no ``malloc_trim``, only Arrow's own memory is returned.
     """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def text_slices(batches, text: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices of about ``limit`` bytes of text, one row at least."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -74,7 +84,7 @@ def text_slices(batches, text: str = "text", limit: int = SLICE_BYTES) -> Iterat
             last = max(first + 1, int(np.searchsorted(at, at[first] + limit, "right")) - 1)
             yield batch.slice(first, last - first)
             first = last
-            pa.default_memory_pool().release_unused()
+        give_back_memory()
 
 
 def word_bounds(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -168,6 +178,7 @@ def whole_groups(batches, keys: list[str]) -> Iterator[pa.Table]:
         if begin:
             yield pa.Table.from_batches([*held, batch.slice(0, begin)])
             held = []
+            give_back_memory()
         elif held and any(held[-1].column(k)[-1] != value for k, value in zip(keys, last)):
             yield pa.Table.from_batches(held)
             held = []
