@@ -134,3 +134,14 @@ def test_one_pass_staging_equals_the_split(spark, tmp_path):
     assert _bag(spark.table(traffic_load.STAGE_TABLE)) == _bag(staged)
     assert _bag(spark.table(traffic_load.QUARANTINE_TABLE)) == _bag(quarantined)
     assert spark.table(traffic_load.STAGE_TABLE).schema == traffic_load.schema(traffic_load.STAGE_DDL)
+
+
+def test_reports_come_from_the_published_fact(spark, tmp_path):
+    store = store_for(spark, "traffic", str(tmp_path / "mart"))
+    traffic_load.load(spark, _raw(spark), store, INSTANT, "UTC")
+    rows = traffic_load.publish_reports(store)
+    for name, query in [("daily", "daily_volume_by_road"), ("hourly", "hourly_profile"),
+                        ("authority", "authority_year_totals"), ("region", "region_year_totals")]:
+        columns = spark.table(f"report.traffic_{name}").columns
+        assert_same_bag(rows.where(F.col("report") == name).select(*columns),
+                        duckdb_rows(sf_dir(SMALL), reference_sql.sql_text(f"traffic_{query}")))
