@@ -463,11 +463,6 @@ def dim_authority_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return dim_authority(candidates).dim.df
 
 
-def rejects_authority_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    candidates = staged_rows(_raw(spark, base_dir)).select(*AUTHORITY_SOURCE).distinct()
-    return rejects_authority(dim_authority(candidates))
-
-
 def fact_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return _mart(spark, base_dir).fact
 
