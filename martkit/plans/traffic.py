@@ -142,30 +142,31 @@ def dimension_members(staged: DataFrame) -> dict[str, DataFrame]:
     return split_members(checkpoint(member_rows(staged)))
 
 
-def dim_direction(members: DataFrame) -> KeyedDimension:
+def dim_direction(members: DataFrame, offset: int = DIRECTION_OFFSET) -> KeyedDimension:
     keyed = rank_keys(members.select(F.col("Direction_of_travel").alias("Direction_of_Travel")),
-                      ["Direction_of_Travel"], DIRECTION_OFFSET, "k_Direction_of_Travel", "smallint")
+                      ["Direction_of_Travel"], offset, "k_Direction_of_Travel", "smallint")
     df = keyed.df.select("k_Direction_of_Travel", "Direction_of_Travel",
                          decode("Direction_of_Travel", DIRECTION_NAMES, ERR).alias("Direction_Name"))
     return KeyedDimension(df, keyed.rows)
 
 
-def dim_hour(members: DataFrame) -> KeyedDimension:
-    keyed = rank_keys(members.select(F.col("hour").alias("Hour")), ["Hour"], HOUR_OFFSET, "k_Hour")
+def dim_hour(members: DataFrame, offset: int = HOUR_OFFSET) -> KeyedDimension:
+    keyed = rank_keys(members.select(F.col("hour").alias("Hour")), ["Hour"], offset, "k_Hour")
     df = keyed.df.select("k_Hour", "Hour", decode("Hour", HOUR_LABELS, ERR).alias("Time_of_Day"))
     return KeyedDimension(df, keyed.rows)
 
 
-def dim_road(members: DataFrame) -> KeyedDimension:
+def dim_road(members: DataFrame, offset: int = ROAD_OFFSET) -> KeyedDimension:
     pairs = members.select(F.col("Road_category").alias("Road_Category"), F.col("Road_type").alias("Road_Types"))
-    keyed = rank_keys(pairs, ["Road_Category", "Road_Types"], ROAD_OFFSET, "k_Road_Category")
+    keyed = rank_keys(pairs, ["Road_Category", "Road_Types"], offset, "k_Road_Category")
     df = keyed.df.select("k_Road_Category", "Road_Category",
                          decode("Road_Category", ROAD_CATEGORY_NAMES, ERR).alias("Category_Names"),
                          "Road_Types")
     return KeyedDimension(df, keyed.rows)
 
 
-def _as_authority(df: DataFrame) -> DataFrame:
+def as_authority(df: DataFrame) -> DataFrame:
+    """Authority attributes of staged rows under the dimension's column names, with the key."""
     return df.select(
         F.col("Local_authority_id").alias("k_Local_Authority_ID"), F.col("Region_id").alias("Region_ID"),
         F.col("Region_name").alias("Region_Name"), F.col("Region_ons_code").alias("Region_ons_Code"),
@@ -191,9 +192,9 @@ def dim_authority(candidates: DataFrame) -> AuthorityDimension:
     # Tuples without an id need no rank, and would all meet in one task.
     ranked = candidates.where(~no_id).withColumn(
         "_rank", F.row_number().over(Window.partitionBy("Local_authority_id").orderBy(*order)))
-    kept = _as_authority(ranked.where(F.col("_rank") == 1))
+    kept = as_authority(ranked.where(F.col("_rank") == 1))
     rejected = ranked.where(F.col("_rank") > 1).drop("_rank").unionByName(candidates.where(no_id))
-    rejected = _as_authority(rejected).withColumn(
+    rejected = as_authority(rejected).withColumn(
         "reject_reason", F.when(F.col("Local_Authority_ID").isNull(), F.lit("null key")).otherwise(F.lit("duplicate key")))
     kept = checkpoint(kept)
     return AuthorityDimension(KeyedDimension(kept, kept.count()), rejected)

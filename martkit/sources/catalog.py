@@ -10,8 +10,9 @@ Error tables are append-only across runs. A run writes its refused rows under it
 marker row at the very end. The error table is a view over committed runs only, so a
 stopped run's rows never show.
 
-Old version folders are left in place for readers that still hold them; removing them
-is a retention decision for the operator.
+Old version folders are left in place for readers that still hold them. A job that loads
+several times can drop its own older versions with ``keep_newest``; folders of other jobs
+are never removed.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ class MartStore:
     spark: SparkSession
     root: str
     run_id: str = field(default_factory=new_run_id)
+    written: dict[str, str] = field(default_factory=dict)  # version folders made by this object
 
     def version_path(self, table: str) -> str:
         return f"{self.root}/{table.replace('.', '/')}/run={self.run_id}"
@@ -84,9 +86,32 @@ def write_version(store: MartStore, table: str, df: DataFrame) -> str:
     """Write this run's version of ``table``; nothing is published yet."""
     path = store.version_path(table)
     df.write.mode("overwrite").parquet(path)
+    store.written[table] = path
     return path
 
 
+def remove_own_folder(store: MartStore, folder: str) -> None:
+    """Delete a folder inside a version that ``store`` itself has written."""
+    if not any(folder == own or folder.startswith(f"{own}/") for own in store.written.values()):
+        raise ValueError(f"not written by this run: {folder}")
+    path = store.spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(store.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def keep_newest(runs: list[MartStore], keep: int) -> None:
+    """Delete the version folders of all but the last ``keep`` completed ``runs`` of this job.
+
+    Call it after publishing, so the published tables read the newest run. Error tables
+    keep the rows of every run.
+    """
+    if keep < 1:
+        raise ValueError("the published run must be kept")
+    for store in runs[:-keep]:
+        for table, folder in list(store.written.items()):
+            remove_own_folder(store, folder)
+            del store.written[table]
+
+
 def point_tables(store: MartStore, paths: dict[str, tuple[str, StructType]]) -> None:
     """Point each catalog table at its newly written version."""
     for table, (path, schema) in paths.items():

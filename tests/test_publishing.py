@@ -88,7 +88,8 @@ def test_append_rerun_refuses_every_dimension_row(spark, tmp_path):
     traffic_load.load(spark, _raw(spark), store_for(spark, "traffic", root), INSTANT, "UTC")
     before = {n: _bag(spark.table(traffic_load.DIMENSIONS[n][0])) for n in traffic_load.DIMENSIONS}
     candidates = traffic_load.dimension_candidates(spark, spark.table(traffic_load.STAGE_TABLE))
-    refused = traffic_load.append_dimensions(MartStore(spark, root), candidates, INSTANT, "UTC")
+    refused = traffic_load.refused_keys(
+        traffic_load.append_dimensions(MartStore(spark, root), candidates, INSTANT, "UTC"))
     per_dim = {r["dimension"]: r["n"] for r in refused.groupBy("dimension").agg(F.count("*").alias("n")).collect()}
     assert per_dim == {n: sum(rows.values()) for n, rows in before.items()}
     assert refused.filter("reject_reason <> 'key exists'").count() == 0

@@ -3,7 +3,7 @@
 import pytest
 
 from martkit.operators.keys import KeyedDimension
-from martkit.plans import traffic, traffic_load
+from martkit.plans import traffic, traffic_load, traffic_years
 from martkit.sources.catalog import store_for
 
 
@@ -78,10 +78,46 @@ def test_appended_rows_are_added_once_or_refused_with_a_reason(spark, raw, tmp_p
     names = traffic_load.dim_schema("authority").names
     rows = [(key, None, None, None, key, name, None) for key, name in
             [(10, "Avon"), (11, "Bath"), (11, "BATH"), (None, "Wells")]]
-    refused = traffic_load.append_dimensions(
+    refused = traffic_load.refused_keys(traffic_load.append_dimensions(
         store_for(spark, "traffic", str(tmp_path)),
-        {"authority": spark.createDataFrame(rows, traffic_load.dim_schema("authority"))})
+        {"authority": spark.createDataFrame(rows, traffic_load.dim_schema("authority"))}))
     assert {(r.dim_key, r.reject_reason) for r in refused.collect()} == {
         (10, "key exists"), (11, "duplicate key"), (None, "null key")}
     kept = spark.table("dim.local_authority").select(names[0], "Local_Authority_Name").collect()
     assert {tuple(r) for r in kept} == {(10, "AVON"), (11, "BATH")}
+
+
+def test_a_reload_replaces_whole_years_only(spark, raw, tmp_path):
+    def place():
+        return store_for(spark, "traffic", str(tmp_path))
+
+    earlier = spark.createDataFrame([count_row(Count_date="2018-05-01 00:00:00")], raw.schema)
+    store = place()
+    traffic_years.publish_years(store, traffic_load.load(spark, raw.union(earlier), store), keep_others=False)
+    # A new direction, road and authority; the Year column must not decide.
+    later = spark.createDataFrame([count_row(Count_date="2019-06-01 00:00:00", Year="2018", Direction_of_travel="S",
+                                             Road_category="M", Local_authority_id="11")], raw.schema)
+    for _ in range(2):
+        fact = traffic_years.reload_years(place(), traffic.staged_rows(later))
+        rows = traffic_years.with_natural_keys(fact).collect()
+        assert {(str(r.Date), r.Direction_of_travel, r.Road_Category, r.Local_Authority_ID) for r in rows} == {
+            ("2018-05-01", "N", "PA", 10), ("2019-06-01", "S", "M", 11)}
+        assert len(rows) == 2
+
+
+def test_only_the_newest_runs_stay_stored(spark, raw):
+    stored = traffic_load.load_in_turn(spark, [raw, raw.limit(1), raw], keep=1).collect()
+    assert {r.run for r in stored} == {3} and len(stored) == 7
+    assert {r.table_name: r.row_count for r in stored}["staging"] == 9
+    assert spark.table("f.traffic").count() == 5
+
+
+def test_a_file_with_swapped_columns_is_refused_whole(spark, tmp_path):
+    names = traffic.FIELD_NAMES
+    line = ",".join(v or "" for v in count_row(Road_name='"A 1\nnorth"'))
+    (tmp_path / "good.csv").write_text(",".join(names) + "\r\n" + line + "\r\n")
+    (tmp_path / "swapped.csv").write_text(",".join([names[1], names[0], *names[2:]]) + "\r\n" + line + "\r\n")
+    (tmp_path / "empty.csv").write_text("")
+    staged = traffic_load.load_files(spark, [str(tmp_path / f"{n}.csv") for n in ("swapped", "empty", "good")],
+                                     store_for(spark, "traffic", str(tmp_path / "mart")))
+    assert [r.Road_name for r in staged.collect()] == ["A 1\nnorth"]
