@@ -7,8 +7,13 @@ reads a block of dimensions at a time: from the part of a distance read so far,
 hypothesis test tells whether the whole can still be among the nearest, and most candidates
 are abandoned after the first block. What remains is compared exactly on the given vectors.
 
-Centroids are fitted on at most ``SAMPLE`` vectors; every vector is in a list. Long lists,
-such as one around a vector that occurs very often, are cut into parts of bounded size.
+How many lists a query needs depends on how clustered the vectors are and grows with the
+table. Some queries are therefore compared with every vector first, and all queries then scan
+as many lists as hold the share ``WANTED`` of the true neighbours of those.
+
+Centroids are fitted on at most ``SAMPLE`` vectors; every vector is in a list. The lists are
+dealt to parts of equal and bounded size, one task's work. A long list, such as one around a
+vector that occurs very often, is spread over several parts.
 """
 
 from __future__ import annotations
@@ -20,16 +25,20 @@ from pyspark.sql import functions as F
 
 from martkit.sources.tables import read_table
 
-from .arrays import runs
+from .arrays import mixed, runs
 from .storage import stored
 
 SAMPLE = 50_000
 LIST_SIZE = 400
 MOST_LISTS = 4096
-PROBES = 24
-PART_SIZE = 4000
+LEAST_PROBES = 24
+TRIALS = 200  # queries compared with every vector
+WANTED = 0.98
+PARTS = 32  # more if they would outgrow PART_SIZE
+PART_SIZE = 20_000
 COLUMNS = 16
 DOUBT = 2.1  # standard deviations that a partial distance may lie off
+PART_ROWS = "part int, kind int, vec_id long, list int, reach float, vector binary"
 
 
 def usable(vector: Column) -> Column:
@@ -64,14 +73,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20,
     count = np.zeros(len(centres), np.int64)
     for r in listed.groupBy("list").count().collect():
         count[r["list"]] = r["count"]
-    parts = -(-count // PART_SIZE)
-    # Parts of all lists are numbered through; a vector's part is drawn from its id.
-    first = np.cumsum(parts) - parts
-    members = listed.mapInArrow(_parted(first, parts), "part int, kind int, vec_id long, vector binary")
+    probes = _lists_needed(listed, space, centres, k)
+    # Each list has its own stretch of places, and a part is a stretch of equal length.
+    ends = np.cumsum(count)
+    size = min(-(-int(ends[-1]) // PARTS), PART_SIZE)
+    members = listed.mapInArrow(_parted(ends - count, count, size), PART_ROWS)
     queries = listed.where("is_query").mapInArrow(
-        _probing(space, centres, count, first, parts, k), "part int, kind int, vec_id long, vector binary")
+        _probing(space, centres, ends - count, count, size, probes, k), PART_ROWS)
     found = (members.union(queries).repartition("part").sortWithinPartitions("part", "kind", "vec_id")
-             .mapInArrow(_scanned(space, k), "query_id long, vec_id long, score double"))
+             .mapInArrow(_scanned(space, centres, k), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
@@ -134,43 +144,95 @@ def _listed(space: _Space, centres: np.ndarray):
     return work
 
 
-def _part_rows(part, kind, ids, vectors) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(np.full(len(part), kind), pa.int32()),
-                                       ids, vectors], ["part", "kind", "vec_id", "vector"])
+def _lists_needed(listed: DataFrame, space: _Space, centres: np.ndarray, k: int) -> int:
+    """How many of its nearest lists a query must scan, by the true neighbours of some queries."""
+    trials = (listed.where("is_query").orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIALS)
+              .select("vec_id", "vector").toArrow())
+    if not len(trials):
+        return LEAST_PROBES
+    ids, x = trials.column("vec_id").to_numpy(), _matrix(trials.column("vector").combine_chunks())
+    order = Window.partitionBy("trial").orderBy(F.desc("score"), "vec_id")
+    true = (listed.mapInArrow(_compared(ids, x, k), "trial int, list int, vec_id long, score double")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("trial", "list").toPandas())
+    if not len(true):
+        return LEAST_PROBES
+    place = _distances(space.placed(x, True), centres).argsort(1, kind="stable").argsort(1)
+    place = np.sort(place[true["trial"], true["list"]])
+    return max(LEAST_PROBES, int(place[int(np.ceil(WANTED * len(place))) - 1]) + 1)
+
+
+def _compared(queries: np.ndarray, wanted: np.ndarray, k: int):
+    """The k best vectors of a task for each query, by comparing all."""
+    def work(batches):
+        lists, ids, scores = (np.zeros((len(queries), 0), t) for t in (np.int32, np.int64, np.float64))
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            own = batch.column("vec_id").to_numpy()
+            score = wanted @ _matrix(batch.column("vector")).T
+            score[queries[:, None] == own] = -np.inf
+            scores = np.concatenate((scores, score), 1)
+            ids = np.concatenate((ids, np.broadcast_to(own, score.shape)), 1)
+            lists = np.concatenate((lists, np.broadcast_to(batch.column("list").to_numpy(), score.shape)), 1)
+            best = np.lexsort((ids, -scores))[:, :k]
+            lists, ids, scores = (np.take_along_axis(v, best, 1) for v in (lists, ids, scores))
+        trial, at = np.nonzero(scores > -np.inf)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(trial.astype(np.int32)), *(pa.array(v[trial, at]) for v in (lists, ids, scores))],
+            ["trial", "list", "vec_id", "score"])
+
+    return work
 
 
-def _parted(first: np.ndarray, parts: np.ndarray):
+def _part_rows(part, kind, ids, lists, reach, vectors) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(part, pa.int32()), pa.array(np.full(len(part), kind), pa.int32()), ids,
+         pa.array(lists, pa.int32()), pa.array(reach, pa.float32()), vectors],
+        ["part", "kind", "vec_id", "list", "reach", "vector"])
+
+
+def _parted(first: np.ndarray, count: np.ndarray, size: int):
+    """Give each vector a place in its list's stretch, drawn from its id."""
     def work(batches):
         for batch in batches:
             own = batch.column("list").to_numpy()
-            part = first[own] + batch.column("vec_id").to_numpy() // 20 % parts[own]
-            yield _part_rows(part, 0, batch.column("vec_id"), batch.column("vector"))
+            draw = mixed(batch.column("vec_id").to_numpy().view(np.uint64)) >> np.uint64(1)
+            place = first[own] + draw.astype(np.int64) % count[own]
+            yield _part_rows(place // size, 0, batch.column("vec_id"), own, np.zeros(len(own)),
+                             batch.column("vector"))
 
     return work
 
 
-def _probing(space, centres, count, first, parts, k: int):
-    """Send each query to its nearest lists, and to more if those hold fewer than k others."""
+def _probing(space, centres, first, count, size: int, probes: int, k: int):
+    """Send each query to the parts of its nearest lists, and of more if those hold fewer than k others.
+
+    ``reach`` is the distance of the farthest of these lists.
+    """
     def work(batches):
+        low, high = first // size, (first + np.maximum(count, 1) - 1) // size
+        parts = int(high.max()) + 1
         for batch in batches:
             for begin in range(0, batch.num_rows, 1024):
                 own = batch.slice(begin, 1024)
                 far = _distances(space.placed(_matrix(own.column("vector")), True), centres)
                 order = far.argsort(1, kind="stable")
                 before = np.cumsum(count[order], 1) - count[order]
-                probed = (np.arange(len(centres)) < PROBES) | (before <= k)
-                query, at = np.nonzero(probed)
+                probed = (np.arange(len(centres)) < probes) | (before <= k)
+                reach = np.where(probed, np.take_along_axis(far, order, 1), -np.inf).max(1)
+                query, at = np.nonzero(probed & (count[order] > 0))
                 lists = order[query, at]
-                n = parts[lists]
+                n = high[lists] - low[lists] + 1
                 step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                query = pa.array(np.repeat(query, n))
-                yield _part_rows(np.repeat(first[lists], n) + step, 1, own.column("vec_id").take(query),
-                                 own.column("vector").take(query))
+                query, part = np.divmod(np.unique(np.repeat(query * parts + low[lists], n) + step), parts)
+                yield _part_rows(part, 1, own.column("vec_id").take(pa.array(query)), np.full(len(part), -1),
+                                 reach[query], own.column("vector").take(pa.array(query)))
 
     return work
 
 
-def _scanned(space: _Space, k: int):
+def _scanned(space: _Space, centres: np.ndarray, k: int):
     def work(batches):
         part, held, ready = None, [], None
         for batch in batches:
@@ -181,20 +243,23 @@ def _scanned(space: _Space, k: int):
                     part, held, ready = own.column("part")[0].as_py(), [], None
                 ids, x = own.column("vec_id").to_numpy(), _matrix(own.column("vector"))
                 if not own.column("kind")[0].as_py():
-                    held.append((ids, x))
+                    held.append((own.column("list").to_numpy(), ids, x))
                 elif held:
                     if ready is None:
-                        every = [np.concatenate(v) for v in zip(*held)]
-                        ready = (*every, space.placed(every[1]))
-                    yield _found(space, ids, x, *ready, k)
+                        lists, *every = [np.concatenate(v) for v in zip(*held)]
+                        lists, of = np.unique(lists, return_inverse=True)
+                        ready = (centres[lists], of, *every, space.placed(every[1]))
+                    yield _found(space, ids, x, own.column("reach").to_numpy(), *ready, k)
 
     return work
 
 
-def _found(space, queries, wanted, ids, x, placed, k) -> pa.RecordBatch:
-    out = []
-    for query, vector, target in zip(queries, wanted, space.placed(wanted, True)):
-        near = _adaptive_scan(target, placed, k + 1)
+def _found(space, queries, wanted, reach, centres, of, ids, x, placed, k) -> pa.RecordBatch:
+    out, targets = [], space.placed(wanted, True)
+    # Rounding may differ from when the lists were chosen; rather one list too many.
+    probed = _distances(targets, centres) <= reach[:, None] + 1e-5
+    for query, vector, target, lists in zip(queries, wanted, targets, probed):
+        near = _adaptive_scan(target, placed, np.flatnonzero(lists[of]), k + 1)
         near = near[ids[near] != query]
         score = (x[near] * vector).sum(1)
         best = np.lexsort((ids[near], -score))[:k]
@@ -203,13 +268,13 @@ def _found(space, queries, wanted, ids, x, placed, k) -> pa.RecordBatch:
                                       ["query_id", "vec_id", "score"])
 
 
-def _adaptive_scan(target: np.ndarray, x: np.ndarray, k: int) -> np.ndarray:
-    """The rows of ``x`` that the tests leave: the k nearest of them, ties and near misses."""
-    size, left = x.shape[1], np.arange(len(x))
-    part = ((x[:, :COLUMNS] - target[:COLUMNS])**2).sum(1)
-    if len(x) <= k:
+def _adaptive_scan(target: np.ndarray, x: np.ndarray, left: np.ndarray, k: int) -> np.ndarray:
+    """Those of the rows ``left`` of ``x`` that the tests leave: the k nearest, ties and near misses."""
+    size = x.shape[1]
+    if len(left) <= k:
         return left
-    first = np.argpartition(part, k - 1)[:k]
+    part = ((x[left, :COLUMNS] - target[:COLUMNS])**2).sum(1)
+    first = left[np.argpartition(part, k - 1)[:k]]
     limit = ((x[first] - target)**2).sum(1).max() * (1 + 1e-5) + 1e-7
     for read in range(COLUMNS, size, COLUMNS):
         share = read / size

@@ -145,6 +145,24 @@ def test_neighbours_match_brute_force(spark):
     assert len(found) == 150 and all(len(v) == 20 for v in found.values()) and hits >= 0.9 * 3000
 
 
+def test_neighbours_are_found_among_many_lists(spark):
+    import numpy as np
+    import pyarrow as pa
+
+    # Without clusters, true neighbours are spread over many of the 150 lists.
+    x = np.random.default_rng(5).standard_normal((60_000, 64))
+    x /= np.sqrt((x * x).sum(1))[:, None]
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": list(x)}))
+    found = defaultdict(set)
+    for r in neighbours.nearest_neighbours(table, F.col("vec_id") % 200 == 0).collect():
+        found[r.query_id].add(r.vec_id)
+    score = x[::200] @ x.T
+    score[np.arange(300), np.arange(0, len(x), 200)] = -np.inf
+    true = score.argpartition(-20, 1)[:, -20:]
+    recall = sum(len(found[200 * k] & set(t.tolist())) for k, t in enumerate(true)) / true.size
+    assert recall >= 0.9, recall
+
+
 def test_languages_are_told_apart_and_noise_is_rejected(spark):
     draw = random.Random(8)
     parts = {"aa": ["ka", "lo", "mi", "ta"], "bb": ["str", "engo", "ux", "ilp"]}
