@@ -2,7 +2,8 @@
 
 Redirects and canonical links join addresses into classes. An explicit rule decides a page
 by itself. A page without one is blocked if its class holds a blocked address and no
-explicitly allowed one; otherwise it is allowed.
+explicitly allowed one; otherwise it is allowed. The addresses that links lead to count in
+their class even if they are no pages of the table.
 """
 
 from __future__ import annotations
@@ -73,7 +74,10 @@ def _absolute(link: Column, url: Column) -> Column:
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """(a, b): the plain addresses that redirects and canonical links in the pages equate."""
+    """(a, b, host, path): the plain addresses that redirects and canonical links in the pages equate.
+
+    ``host`` and ``path`` are those of the link's target b as it was written.
+    """
     html = F.col("html")
     canonical = F.regexp_extract(html, r"(?i)(<link\b[^>]*\brel=[\"']?canonical\b[^>]*>)", 1)
     refresh = F.regexp_extract(html, r"(?i)(<meta\b[^>]*\bhttp-equiv=[\"']?refresh\b[^>]*>)", 1)
@@ -81,15 +85,17 @@ def page_links(pages: DataFrame) -> DataFrame:
                       F.regexp_extract(refresh, r"(?i)\burl=[\"']?([^\"'\s>]*)", 1))
     return (pages.where(canonical.isNotNull() & ((canonical != "") | (refresh != "")))
             .select("url", F.explode(targets).alias("link"))
-            .select(plain_address(F.col("url")).alias("a"),
-                    plain_address(_absolute(F.col("link"), F.col("url"))).alias("b"))
+            .select("url", _absolute(F.col("link"), F.col("url")).alias("target"))
+            .select(plain_address(F.col("url")).alias("a"), plain_address(F.col("target")).alias("b"),
+                    host_of(F.col("target")).alias("host"), path_of(F.col("target")).alias("path"))
             .where(F.col("a").isNotNull() & F.col("b").isNotNull()))
 
 
 def judge_addresses(pages: DataFrame, links: DataFrame, rules=RULES) -> DataFrame:
     """Return page_id, host, path, rule and verdict for every row of ``pages``.
 
-    ``links`` holds pairs (a, b) of plain addresses that lead to the same page. A url that is
+    ``links`` holds pairs (a, b) of plain addresses that lead to the same page, with host and
+    path of b, which are held against the rules like those of the pages. A url that is
     null or has no :// has an empty host and path, no rule and no other addresses: it is
     allowed. Repeated rows are judged alike. Other columns are ignored.
     """
@@ -101,8 +107,12 @@ def judge_addresses(pages: DataFrame, links: DataFrame, rules=RULES) -> DataFram
     judged = (judged.join(classes, "address", "left")
               .withColumn("same", F.coalesce("component", "address")))
     action = F.col("found.action")
-    blocked = (judged.where(action.isNotNull() & F.col("same").isNotNull()).groupBy("same")
-               .agg(F.max(action == "allow").alias("allowed"))
+    targets = (links.select(F.col("b").alias("address"), matching_rule(F.col("host"), F.col("path"), rules)
+                            .alias("found")).where(F.col("found").isNotNull())
+               .join(classes, "address").withColumnRenamed("component", "same"))
+    decided = judged.select("same", action.alias("action")).union(targets.select("same", action))
+    blocked = (decided.where("action is not null and same is not null").groupBy("same")
+               .agg(F.max(F.col("action") == "allow").alias("allowed"))
                .where(~F.col("allowed")))
     return (judged.join(blocked, "same", "left")
             .select("page_id", "host", "path", F.col("found.rule").alias("rule"),

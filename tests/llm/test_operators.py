@@ -112,6 +112,16 @@ def test_block_decisions_reach_aliases_but_not_allowed_classes(spark):
     assert (rows[4].host, rows[4].path, rows[6].host) == ("shop.com", "/de/", "")
 
 
+def test_rules_reach_pages_through_targets_that_are_no_pages(spark):
+    link = '<link rel="canonical" href="{}">'.format
+    pages = spark.createDataFrame([
+        (1, "http://copy.net/1", link("http://example.org/es/1")), (2, "http://copy.net/2", link("http://shop.com/de/2")),
+        (3, "http://copy.net/3", link("http://www.shop.com/de/2")), (4, "http://shop.com/de/4", link("http://good.org/4")),
+        (5, "http://copy.net/5", link("http://good.org/4"))], "page_id long, url string, html string")
+    found = addresses.judge_addresses(pages, addresses.page_links(pages)).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow"}
+
+
 def test_benchmark_items_are_found_whole_and_edited(spark, documents):
     draw = random.Random(2)
     word = lambda: "".join(draw.choice("abcdefgh") for _ in range(5))
