@@ -2,9 +2,9 @@
 
 Runs of three words of each item are counted over all texts. Those in few texts are the
 item's seeds, and always the rarer half, so an item that leaked into very many texts has
-seeds too. A text that has two seeds near one another is aligned with the item there by the
-Smith-Waterman algorithm, word by word, so that changed, added and missing words only lower
-the score. Benchmarks are small next to a corpus: they travel to the tasks in parts of at
+seeds too. Wherever a text has a seed, it is aligned with the item by the Smith-Waterman
+algorithm, word by word, so that changed, added and missing words only lower the score. Only
+places whose words can't reach the least score in any order are left out. Benchmarks are small next to a corpus: they travel to the tasks in parts of at
 most ``PART_WORDS`` words, one pass over the texts for each part.
 """
 
@@ -138,13 +138,11 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
     return best
 
 
-def _supported(tries: np.ndarray, hits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Stretches with two seeds in them or next to them; short items need only one."""
-    beside = (np.diff(tries[:, :2], axis=0) == 0).all(1) & (np.diff(tries[:, 2]) == 1)
-    enough = (hits > 1) | (lengths[tries[:, 1]] < 2 * SEED)
-    enough[1:] |= beside
-    enough[:-1] |= beside
-    return enough
+def highest_score(item: np.ndarray, text: np.ndarray) -> float:
+    """What no alignment can exceed: words of the item that the text lacks never match."""
+    there = (item[:, None] == text).any(1) if len(item) * len(text) < 10_000 else np.isin(item, text)
+    total = np.append(0, np.cumsum(np.where(there, 1.0, -min(MISMATCH, GAP))))
+    return float((total - np.minimum.accumulate(total)).max())
 
 
 def _aligned(index, least: float):
@@ -162,14 +160,15 @@ def _aligned(index, least: float):
             length = np.diff(bounds)[item]
             # Seeds of one copy lie near one diagonal; each stretch of an item's length is tried.
             stretch = (place - place_of[entry] - first[text]) // np.maximum(length, 1)
-            tries, hits = np.unique(np.stack([text, item, stretch], 1).astype(np.int64), axis=0,
-                                    return_counts=True)
-            tries = tries[_supported(tries, hits, np.diff(bounds))]
+            tries = np.unique(np.stack([text, item, stretch], 1).astype(np.int64), axis=0)
             best: dict[tuple[int, int], tuple] = {}
             for t, i, s in tries.tolist():
                 own, n = items[bounds[i]:bounds[i + 1]], int(bounds[i + 1] - bounds[i])
                 begin = max(first[t], first[t] + s * n - n // 2)
-                score, a, b = align(own, words[begin:min(first[t + 1], first[t] + (s + 2) * n + n // 2)])
+                there = words[begin:min(first[t + 1], first[t] + (s + 2) * n + n // 2)]
+                if highest_score(own, there) < least * n:
+                    continue
+                score, a, b = align(own, there)
                 found = (score / n, int(begin - first[t]) + a, int(begin - first[t]) + b)
                 if found[0] >= least and found > best.get((t, i), (0,)):
                     best[t, i] = found

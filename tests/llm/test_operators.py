@@ -135,6 +135,23 @@ def test_benchmark_items_are_found_whole_and_edited(spark, documents):
     assert (found[1].first_word, found[1].last_word) == (90, 129)
 
 
+def test_edited_copies_with_one_intact_run_are_found(spark, documents):
+    import numpy as np
+
+    item = [f"w{k}" for k in range(15)]
+    edits = [(6, {2}), (6, {3}), (7, {2, 6}), (8, {3, 7}), (15, {2, 5, 8, 11})]
+    benchmark = spark.createDataFrame([(n, " ".join(f"{n}{w}" for w in item[:n])) for n in (6, 7, 8, 15)],
+                                      "item_id long, text string")
+    rows = [(k, " ".join(["before", *(f"new{w}" if j in gone else f"{n}{w}" for j, w in enumerate(item[:n])), "after"]))
+            for k, (n, gone) in enumerate(edits)]
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_text(documents(rows), benchmark).collect()}
+    assert found == {(k, n) for k, (n, _) in enumerate(edits)}
+    draw = np.random.default_rng(6)
+    for _ in range(300):
+        a, b = draw.integers(0, 12, 9), draw.integers(0, 12, draw.integers(1, 20))
+        assert decontamination.align(a, b)[0] <= decontamination.highest_score(a, b)
+
+
 def test_neighbours_match_brute_force(spark):
     import numpy as np
 
