@@ -11,6 +11,7 @@ many labels fit into every task, so no text is shuffled.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,12 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïñòóôõ
 SIGNS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b",
          "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
 _SIGN = "".join(re.escape(c) for c in SIGNS)
-DISGUISED = re.compile(rf"(?:[^\W\d_][{_SIGN}]+|^[{_SIGN}]+)(?=[^\W\d_])|([^\W\d_])\1\1")
+DISGUISED = re.compile(rf"[{_SIGN}]|([^\W\d_])\1\1")
+NUMBER = re.compile(r"[($+]*\d[\d.,:%)!-]*")  # a plain number or price hides no word
 KEPT_SIGN = -1.0     # log probability that a sign is a letter's disguise, or a repeat meant
+LOST_SIGN = -8.0     # that an unusual sign before or after a word is punctuation
+PUNCTUATION = "!|+("  # signs that are usual before and after a word
+REMEMBERED = 100_000  # decoded words that a task keeps
 
 
 class Decoder:
@@ -48,22 +53,42 @@ class Decoder:
         self.table = np.zeros((size, size, size), np.float32)
         self.table += np.reshape(value, (size, size, size)) if model.names else 0
         self.number = {c: k for k, c in enumerate(ALPHABET)}
-
-    def __call__(self, word: str) -> str:
-        """The likeliest plain form, in lower case; signs that stand for no letter go."""
-        states = {(len(ALPHABET),) * 2: (0.0, "")}
-        for match in re.finditer(r"(.)\1*", word.lower(), re.DOTALL):
+        self.remembered = lru_cache(REMEMBERED)(self._decoded)
+
+    def __call__(self, word: str, several: bool = False) -> str:
+        """The likeliest plain form, in lower case; signs that stand for no letter go.
+
+        With ``several``, the letters may be those of more than one word. A word with letters
+        of other alphabets stays as it is.
+        """
+        return self.remembered(word.lower(), several)
+
+    def _decoded(self, word: str, several: bool) -> str:
+        if any(c.isalpha() and c not in self.number for c in word):
+            return word
+        plain = [k for k, c in enumerate(word) if c in self.number]
+        begin = (len(ALPHABET),) * 2
+        states = {begin: (0.0, "")}
+        for match in re.finditer(r"(.)\1*", word, re.DOTALL):
             sign, times = match[1], len(match[0])
             letters = sign if sign in self.number else SIGNS.get(sign, "")
             if not letters:
                 continue
             cost = 0.0 if sign in self.number else KEPT_SIGN
+            if several and begin not in states:  # a new word may begin here
+                states = states | {begin: max((score + float(self.table[(*last, -1)]), text + " ")
+                                              for last, (score, text) in states.items())}
+            before = states
             once = self._step(states, letters, cost)
             states = once
             if times > 1:  # a run of the same letter is one letter or two
                 states = self._step(once, letters, cost)
                 if times > 2:
                     states = self._better(once, states)
+            if not plain or not plain[0] <= match.start() <= plain[-1]:  # it may be punctuation
+                usual = sign in PUNCTUATION and (plain or set(word) <= set(PUNCTUATION))
+                lost = 0.0 if usual else LOST_SIGN * times
+                states = self._better(states, {k: (score + lost, text) for k, (score, text) in before.items()})
         return max((score + self.table[(*last, -1)], text) for last, (score, text) in states.items())[1]
 
     def _step(self, states, letters, cost):
@@ -92,14 +117,17 @@ def restored_words(batch: pa.RecordBatch, decode, letters: np.ndarray):
     _, where, number = np.unique(word_hashes(data, starts), return_index=True, return_inverse=True)
     raw = data.tobytes()
     words = [raw[a:b].decode() for a, b in zip(starts[where].tolist(), ends[where].tolist())]
-    words = [decode(w) if DISGUISED.search(w) else w for w in words]
-    # Three or more single letters in a row may be one word that was spread out.
+    words = [decode(w) if DISGUISED.search(w) and not NUMBER.fullmatch(w) else w for w in words]
+    # Three or more single letters in a row may be a word that was spread out, or several, or
+    # have one-letter words beside it. Both readings count.
     single = ends - starts == 1
     cuts = runs(text, single)
     apart = [(a, b) for a, b in zip(cuts[:-1], cuts[1:]) if b - a > 2 and single[a]]
-    words += [decode("".join(raw[starts[k]:ends[k]].decode() for k in range(a, b))) for a, b in apart]
+    spread = ["".join(raw[starts[k]:ends[k]].decode() for k in range(a, b)) for a, b in apart]
+    readings = [sorted({decode(w), *decode(w, True).split()}) for w in spread]
+    words += [w for own in readings for w in own]
     number = np.append(number, np.arange(len(where), len(words)))
-    text = np.append(text, [text[a] for a, _ in apart]).astype(np.int64)
+    text = np.append(text, [text[a] for (a, _), own in zip(apart, readings) for _ in own]).astype(np.int64)
     codes = np.frombuffer("\n".join([*words, ""]).lower().encode("utf-32-le"), np.uint32)
     return codes[letters[codes] & (codes != 32)], number, text
 

@@ -217,6 +217,21 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert all(score[n] < 0.5 for n in (304, 305, 306)) and len(score) == 207
 
 
+def test_words_disguised_at_the_end_or_by_signs_alone_are_restored(spark):
+    # Invented texts; "grumbel" and "toss" stand for insults.
+    draw = random.Random(3)
+    plain = ["house", "river", "stone", "garden", "winter", "summer", "letter", "music", "a", "you"]
+    rows = [(k, " ".join([*draw.choices(plain, k=20), *(["grumbel", "toss"][k % 8 // 4:][:1] * (k % 4 == 0))]))
+            for k in range(400)]
+    hidden = {500: "river grumbe1", 501: "+0$$ river", 502: "you a g r u m b e l", 503: "stone to$$"}
+    clean = {600: "river! (stone 2055", 601: "a river"}
+    docs = spark.createDataFrame([*rows, *hidden.items(), *clean.items()], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k, _ in rows], "doc_id long, toxic int")
+    score = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labels, F.lit(True)).collect()}
+    assert all(score[n] >= 0.5 for n in hidden) and all(score[n] < 0.5 for n in clean), {
+        n: score[n] for n in (*hidden, *clean)}
+
+
 def test_empty_tables(spark, documents):
     empty = documents([])
     benchmark = spark.createDataFrame([], "item_id long, text string")
