@@ -141,7 +141,8 @@ def drop_repeated_lines(docs: DataFrame, shortest: int = 40, documents: int = 5,
     columns = [F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.col("cut.text")).alias(c)
                if c == text_column else F.col("row")[c].alias(c) for c in docs.columns]
     feeds = F.length("text") - F.length(F.replace("text", F.lit("\n")))
-    return rows.join(gone, "doc", "left").withColumn("cut", cut).select(
+    # Without the hint, small inputs would broadcast ``gone``, which grows with the documents.
+    return rows.join(gone.hint("merge"), "doc", "left").withColumn("cut", cut).select(
         *columns, (F.coalesce(feeds, F.lit(0)) + 1).cast("long").alias("n_lines"),
         F.coalesce("cut.n_dropped", F.lit(0)).cast("long").alias("n_dropped"))
 
