@@ -95,6 +95,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
             .select(F.col(id_column).cast("long").alias("vec_id"), F.col(label_column).cast("long").alias("label"),
                     whole.alias("vector"), F.coalesce(is_anchor, F.lit(False)).alias("is_anchor"))
             .where(F.coalesce(fit, F.lit(False)) & F.col("vec_id").isNotNull() & F.col("label").isNotNull()))
+    rows = stored(rows.withColumn("vector", F.col("vector").cast("array<int>")))
     sizes = rows.groupBy(F.size("vector").alias("size")).agg(
         F.count("*").alias("n"), F.max(F.array_max(F.transform("vector", F.abs))).alias("largest")
     ).orderBy(F.desc("n"), "size").first()
