@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -24,6 +26,8 @@ LOCAL_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+_COPIES: ContextVar[list[str] | None] = ContextVar("copies", default=None)
+
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "martkit",
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
@@ -73,9 +77,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     # them (spilling to disk if needed) means the input is read and computed once.
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return kept.checkpoint(eager=True)
+        saved = kept.checkpoint(eager=True)
     finally:
         kept.unpersist()
+    _note_copy(saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return saved
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -88,9 +94,34 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_root(spark)}/martkit-tables/{new_run_id()}"
     df.write.parquet(path)
+    _note_copy(path)
     return spark.read.parquet(path)
 
 
+def _note_copy(path: str) -> None:
+    copies = _COPIES.get()
+    if copies is not None:
+        copies.append(path)
+
+
+@contextmanager
+def temporary_copies(spark: SparkSession):
+    """Remove what ``checkpoint`` and ``materialize`` write inside the block when it ends.
+
+    Only for steps whose results are written elsewhere by then: DataFrames over such a copy can't
+    be read afterwards. Copies that other jobs or other threads make are left alone.
+    """
+    before, copies = _COPIES.get(), []
+    _COPIES.set(copies)
+    try:
+        yield
+    finally:
+        _COPIES.set(before)
+        for path in copies:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def shared_root(spark: SparkSession) -> str:
     """Folder for the job's own intermediate tables: the session's checkpoint folder."""
     return ensure_checkpoint_dir(spark).rstrip("/")
@@ -116,5 +147,6 @@ def run_concurrently(tasks: dict):
     from concurrent.futures import ThreadPoolExecutor
 
     with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
-        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        # Each step notes the copies it makes where its caller does.
+        futures = {name: pool.submit(copy_context().run, fn) for name, fn in tasks.items()}
         return {name: f.result() for name, f in futures.items()}

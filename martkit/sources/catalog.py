@@ -1,9 +1,11 @@
 """Publishing mart tables in the session catalog, safely under reruns and stops.
 
-Every run writes each table into a new folder of its own (``<root>/<table>/run=<id>``)
-and only then points the catalog table at it (``ALTER TABLE ... SET LOCATION``). A run
-that fails or is stopped part way leaves the published tables as they were, and a rerun
-replaces them whole: nothing is appended twice and no half-written table is visible.
+Every run writes each table into a new folder of its own (``<root>/<table>/run=<id>``).
+Published tables are views of such folders, and a record under the root says which run each
+of them shows. One new record switches all tables of a run, so that readers never join the
+keys of one run with the labels of another. A run that fails or is stopped part way leaves the
+published tables as they were, and a rerun replaces them whole: nothing is appended twice and no
+half-written table is visible.
 
 Error tables are append-only across runs. A run writes its refused rows under its own
 ``run_id`` partition; they become visible only once the run commits, by writing one
@@ -17,6 +19,7 @@ are never removed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +28,8 @@ from pyspark.sql.types import StructType
 
 from martkit.session import new_run_id, warehouse_root
 
+PUBLISHED = "number long, table_name string, run_id string, folder string, columns string"
+
 
 @dataclass
 class MartStore:
@@ -61,25 +66,49 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _point(spark: SparkSession, table: str, path: str, schema: StructType) -> None:
-    ensure_namespaces(spark, [table.split(".")[0]])
-    if spark.catalog.tableExists(table):
-        if spark.table(table).schema.simpleString() == schema.simpleString():
-            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-            spark.sql(f"REFRESH TABLE {table}")
-            return
-        spark.sql(f"DROP TABLE {table}")  # an external table: its files stay
-    spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
+def _published_folder(store: MartStore) -> str:
+    return f"{store.root}/_published"
+
+
+def published_versions(store: MartStore) -> tuple[int, dict[str, tuple[str, str, str]]]:
+    """The number of the newest publication and, for each table, its run, folder and schema (DDL)."""
+    spark, folder = store.spark, _published_folder(store)
+    spark.createDataFrame([], PUBLISHED).write.mode("ignore").parquet(folder)
+    newest = spark.sql(f"""
+        SELECT * FROM parquet.`{folder}` WHERE number = (SELECT max(number) FROM parquet.`{folder}`)""").collect()
+    return (newest[0]["number"] if newest else 0,
+            {r["table_name"]: (r["run_id"], r["folder"], r["columns"]) for r in newest})
+
+
+def read_published(store: MartStore) -> dict[str, DataFrame]:
+    """All published tables, surely of one publication, also while another run is published."""
+    return {table: store.spark.read.schema(StructType.fromDDL(columns)).parquet(folder)
+            for table, (_run, folder, columns) in published_versions(store)[1].items()}
+
+
+def _show(spark: SparkSession, table: str, columns: StructType, folder: str, otherwise: str | None = None,
+          condition: str = "true") -> None:
+    """Define ``table`` as the rows in ``folder`` if ``condition`` holds, else those in ``otherwise``."""
+    names = ", ".join(f"`{f.name}`" for f in columns.fields)
+    rows = f"SELECT {names} FROM parquet.`{folder}`"
+    if otherwise:
+        rows = f"{rows} WHERE {condition} UNION ALL SELECT {names} FROM parquet.`{otherwise}` WHERE NOT {condition}"
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS {rows}")
+
+
+def _empty(store: MartStore, table: str, schema: StructType) -> str:
+    """A folder without rows, which ``table`` shows before its first publication."""
+    path = f"{store.table_folder(table)}/empty"
+    store.spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    return path
 
 
 def ensure_table(store: MartStore, table: str, schema: StructType) -> None:
     """Create ``table`` with its declared schema, empty, only if it does not exist yet."""
-    spark = store.spark
-    if spark.catalog.tableExists(table):
+    if store.spark.catalog.tableExists(table):
         return
-    path = f"{store.table_folder(table)}/empty"
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
-    _point(spark, table, path, schema)
+    ensure_namespaces(store.spark, [table.split(".")[0]])
+    _show(store.spark, table, schema, _empty(store, table, schema))
 
 
 def write_version(store: MartStore, table: str, df: DataFrame) -> str:
@@ -112,10 +141,34 @@ def keep_newest(runs: list[MartStore], keep: int) -> None:
             del store.written[table]
 
 
-def point_tables(store: MartStore, paths: dict[str, tuple[str, StructType]]) -> None:
-    """Point each catalog table at its newly written version."""
-    for table, (path, schema) in paths.items():
-        _point(store.spark, table, path, schema)
+def point_tables(store: MartStore, paths: dict[str, tuple[str, StructType]],
+                 on_change: Callable[[str], None] | None = None) -> None:
+    """Switch all given tables to their newly written versions at once.
+
+    Every table first gets a definition that shows its old rows until the publication is
+    recorded and its new rows from then on. Adding the record, one small file, switches them all;
+    then the definitions are made plain again. A stop at any point leaves the tables of one
+    publication, and the next one carries on from there. A table whose columns change can't show
+    both versions; it follows directly after the others.
+
+    ``on_change`` is called after each of these changes. One job at a time publishes into a root.
+    """
+    spark, done = store.spark, on_change or (lambda _what: None)
+    last, current = published_versions(store)
+    ensure_namespaces(spark, sorted({table.split(".")[0] for table in paths}))
+    recorded = f"(SELECT max(number) > {last} FROM parquet.`{_published_folder(store)}`)"
+    for table, (path, columns) in paths.items():
+        _run, folder, ddl = current.get(table) or (None, _empty(store, table, columns), columns.toDDL())
+        if StructType.fromDDL(ddl).simpleString() == columns.simpleString():
+            _show(spark, table, columns, path, folder, recorded)
+            done(table)
+    everything = current | {table: (store.run_id, path, columns.toDDL()) for table, (path, columns) in paths.items()}
+    rows = [(last + 1, table, *version) for table, version in everything.items()]
+    spark.createDataFrame(rows, PUBLISHED).coalesce(1).write.mode("append").parquet(_published_folder(store))
+    done("record")
+    for table, (path, columns) in paths.items():
+        _show(spark, table, columns, path)
+        done(table)
 
 
 def publish(store: MartStore, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
