@@ -74,11 +74,6 @@ def last_of_year(d: ColumnOrName) -> Column:
     return F.make_date(F.year(_col(d)), F.lit(12), F.lit(31))
 
 
-def day_diff(a: ColumnOrName, b: ColumnOrName) -> Column:
-    """Days from ``a`` to ``b``."""
-    return F.datediff(_col(b), _col(a))
-
-
 def hour_diff(a: ColumnOrName, b: ColumnOrName) -> Column:
     """Hour boundaries crossed from ``a`` to ``b`` (both without time zone)."""
     a, b = _col(a), _col(b)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,16 +24,6 @@ def decode(value: Column | str, mapping: Mapping, default) -> Column:
     return expr.otherwise(F.lit(default))
 
 
-def decode_synonyms(value: Column | str, groups: Mapping[str, Iterable], default) -> Column:
-    """Fold several spellings onto one label: ``groups`` maps a label to its codes."""
-    value = _col(value)
-    expr = None
-    for label, codes in groups.items():
-        cond = value.isin(list(codes))
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
-
-
 def encode_key(label: Column | str, mapping: Mapping, default: int) -> Column:
     """Give a label its fixed key; other labels get ``default``."""
     return decode(label, mapping, default)
@@ -42,8 +32,3 @@ def encode_key(label: Column | str, mapping: Mapping, default: int) -> Column:
 def fill_zero(value: Column | str) -> Column:
     """NULL measures count as 0."""
     return F.coalesce(_col(value), F.lit(0))
-
-
-def cut_text(value: Column | str, width: int) -> Column:
-    """Cast to text of at most ``width`` characters, cutting longer values."""
-    return F.substring(_col(value), 1, width)

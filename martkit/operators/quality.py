@@ -48,13 +48,6 @@ def orphan_keys(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str,
     return per_key.join(as_lookup(keys, dim_rows), on=fact_key, how="left_anti")
 
 
-def fk_violation_count(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str,
-                       dim_rows: int | None = None) -> DataFrame:
-    """One row, ``violations``: fact rows whose non-NULL key finds no dimension row."""
-    orphans = orphan_keys(fact, fact_key, dim, dim_key, dim_rows, "_n")
-    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations"))
-
-
 def named_counts(items: list[tuple[str, DataFrame]], name_col: str = "stage",
                  count_col: str = "row_count") -> DataFrame:
     """One row per named DataFrame with its row count, in the order given."""
@@ -64,13 +57,6 @@ def named_counts(items: list[tuple[str, DataFrame]], name_col: str = "stage",
     return reduce(DataFrame.unionByName, parts)
 
 
-def labelled_values(items: list[tuple[str, DataFrame, str]], name_col: str, value_col: str) -> DataFrame:
-    """Stack single-row, single-value DataFrames under a name column."""
-    parts = [df.select(F.lit(name).alias(name_col), F.col(col).cast("bigint").alias(value_col))
-             for name, df, col in items]
-    return reduce(DataFrame.unionByName, parts)
-
-
 def code_fanout(df: DataFrame, code: str, label: Column) -> DataFrame:
     """Labels that more than one distinct raw code decodes to.
 

@@ -64,12 +64,12 @@ def test_cleaning_keys_and_year_end(spark):
     assert [tuple(r)[:2] for r in prices.unmatched_dates(mart.staged).collect()] == [("Gamma", d(2026, 1, 2))]
 
 
-def test_semi_join_keeps_incomplete_copy_of_complete_key(spark):
-    rows = [(1, "A", dt.date(2020, 1, 1), 1.0, 1.0, 1.0, 1.0, 1.0, 1.0),
-            (1, "A", dt.date(2020, 1, 1), None, 1.0, 1.0, 1.0, 1.0, 1.0),
-            (None, "A", dt.date(2020, 1, 2), 1.0, 1.0, 1.0, 1.0, 1.0, 1.0)]
+def test_staging_keeps_complete_quotes_with_their_copies(spark):
+    rows = [(1, "A", dt.date(2020, 1, 1), 1.0, 1.0, 1.0, 1.0, 1.0, None),
+            (1, "A", dt.date(2020, 1, 1), 1.0, 1.0, 1.0, 1.0, 1.0, None),
+            (2, "A", dt.date(2020, 1, 2), None, 1.0, 1.0, 1.0, 1.0, 1.0)]
     staged = prices.stage(spark.createDataFrame(rows, SCHEMA))
-    assert sorted(r["open"] is None for r in staged.collect()) == [False, True]
+    assert [r["column1"] for r in staged.collect()] == [1, 1]
 
 
 def test_calendar_rows(spark):

@@ -39,8 +39,7 @@ def test_dimensions_and_fact(spark, raw):
     mart = traffic.build(spark, raw)
     assert {tuple(r) for r in mart.dims.direction.df.collect()} == {(101, "N", "North"), (102, "n", "Err")}
     assert {(r.k_Hour, r.Hour, r.Time_of_Day) for r in mart.dims.hour.df.collect() if r.Hour} == {
-        (202, 7, "07:00AM-07:59AM"), (203, 8, "08:00AM-08:59AM")} or {
-        (r.k_Hour, r.Hour) for r in mart.dims.hour.df.collect() if r.Hour} == {(201, 7), (202, 8)}
+        (202, 7, "07:00AM-07:59AM"), (203, 8, "08:00AM-08:59AM")}
     assert [(r.Road_Category, r.Road_Types) for r in mart.dims.road.df.orderBy("k_Road_Category").collect()] == [
         ("PA", "Major"), ("PA", "Minor")]
     assert [(r.Local_Authority_ID, r.Local_Authority_Name) for r in mart.dims.authority.dim.df.collect()] == [
