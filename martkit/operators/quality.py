@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators.lookups import as_lookup
+from martkit.session import materialize
 
 
 def duplicate_keys(df: DataFrame, keys: list[str], count_name: str = "copies",
@@ -57,6 +58,22 @@ def named_counts(items: list[tuple[str, DataFrame]], name_col: str = "stage",
     return reduce(DataFrame.unionByName, parts)
 
 
+def counted_copy(df: DataFrame, counts: dict[str, Column]) -> tuple[DataFrame, dict[str, int]]:
+    """Write ``df`` to the shared folder and evaluate aggregates over its rows on the way.
+
+    ``df`` is read once for the copy and all counts. They are taken by the tasks that write, which
+    count once even if they are repeated after a lost executor.
+    """
+    seen = Observation()
+    copy = materialize(df.observe(seen, *[value.alias(name) for name, value in counts.items()]))
+    return copy, {name: seen.get[name] or 0 for name in counts}
+
+
+def stage_counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """One row per stage with its row count."""
+    return spark.createDataFrame(list(counts.items()), "stage string, row_count bigint")
+
+
 def code_fanout(df: DataFrame, code: str, label: Column) -> DataFrame:
     """Labels that more than one distinct raw code decodes to.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from martkit.functions.decode import decode, encode_key
 from martkit.operators.keys import KeyedDimension, fixed_keys, rank_keys
 from martkit.operators.lookups import as_lookup
-from martkit.operators.quality import code_fanout, named_counts
+from martkit.operators.quality import code_fanout, counted_copy, named_counts, stage_counts
 from martkit.session import run_concurrently
 from martkit.sources.catalog import publish, store_for
 from martkit.sources.tables import read_table
@@ -194,13 +194,12 @@ def unknown_codes(samples: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def row_reconciliation(mart: MushroomMart) -> DataFrame:
-    return named_counts([
-        ("source_rows", mart.samples),
-        ("distinct_samples", mart.samples.distinct()),
-        ("distinct_names", mart.samples.select("name").distinct()),
-        ("fact_rows", mart.fact),
-    ])
+def row_reconciliation(samples: DataFrame) -> DataFrame:
+    """Row counts per stage. The samples are read once; later stages need each different one only once."""
+    kinds = samples.groupBy(*samples.columns).agg(F.count(F.lit(1)).alias("copies"))
+    kinds, counts = counted_copy(kinds, {"source_rows": F.sum("copies"), "distinct_samples": F.count(F.lit(1))})
+    later = named_counts([("distinct_names", kinds.select("name").distinct()), ("fact_rows", build(kinds).fact)])
+    return stage_counts(samples.sparkSession, counts).unionByName(later)
 
 
 # Jobs over a folder of input tables -------------------------------------------------------
@@ -262,7 +261,7 @@ def unknown_codes_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def row_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return row_reconciliation(_mart(spark, base_dir))
+    return row_reconciliation(_samples(spark, base_dir))
 
 
 def build_mart(spark: SparkSession, base_dir: str, store=None) -> DataFrame:

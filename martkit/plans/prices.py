@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators import calendar as cal
-from martkit.operators.cleaning import rows_complete, rows_with_any_null
+from martkit.operators.cleaning import all_present, rows_complete, rows_with_any_null
 from martkit.operators.keys import KeyedDimension, rank_keys
 from martkit.operators.lookups import as_lookup
-from martkit.operators.quality import duplicate_keys, named_counts
+from martkit.operators.quality import counted_copy, duplicate_keys, named_counts, stage_counts
 from martkit.sources.catalog import publish, store_for
 from martkit.sources.tables import read_table
 
@@ -105,14 +105,16 @@ def year_end_close(staged: DataFrame) -> DataFrame:
         "Crypto", "Year", F.col("close").alias("ClosePrice"))
 
 
-def row_reconciliation(mart: PriceMart) -> DataFrame:
-    return named_counts([
-        ("raw_rows", mart.raw),
-        ("incomplete_rows", null_profile(mart.raw)),
-        ("staged_rows", mart.staged),
-        ("fact_rows", mart.fact),
-        ("assets", mart.asset.df),
-    ])
+def row_reconciliation(raw: DataFrame) -> DataFrame:
+    """Row counts per stage. The quotes are read once and counted while the staged ones are written."""
+    staged, counts = counted_copy(
+        raw.select("crypto_name", "date", all_present(PRICE_COLUMNS).alias("complete")),
+        {"raw_rows": F.count(F.lit(1)), "incomplete_rows": F.count_if(~F.col("complete")),
+         "staged_rows": F.count_if("complete")})
+    staged = staged.where("complete")
+    later = named_counts([("fact_rows", quotes_in_calendar(staged.where("crypto_name is not null"))),
+                          ("assets", staged.select("crypto_name").distinct())])
+    return stage_counts(raw.sparkSession, counts).unionByName(later)
 
 
 def quote_key_check(raw: DataFrame) -> DataFrame:
@@ -206,7 +208,7 @@ def year_end_close_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def row_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return row_reconciliation(_mart(spark, base_dir))
+    return row_reconciliation(read_table(spark, base_dir, QUOTES))
 
 
 def quote_key_check_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def test_cleaning_keys_and_year_end(spark):
     assert mart.staged.count() == 7
     assert prices.null_profile(raw).count() == 1
     assert sorted(tuple(r) for r in prices.year_end_close(mart.staged).collect()) == [("Beta", 2020, 1.7), ("Beta", 2021, 1.9)]
-    recon = {r["stage"]: r["row_count"] for r in prices.row_reconciliation(mart).collect()}
+    recon = {r["stage"]: r["row_count"] for r in prices.row_reconciliation(raw).collect()}
     assert recon == {"raw_rows": 8, "incomplete_rows": 1, "staged_rows": 7, "fact_rows": 6, "assets": 3}
     assert [tuple(r) for r in prices.fact_key_check(mart).collect()] == [(1001, 20201230, 2)]
     assert [tuple(r)[:2] for r in prices.unmatched_dates(mart.staged).collect()] == [("Gamma", d(2026, 1, 2))]
