@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from martkit.sources.tables import read_table
 
-from .arrays import mixed, runs
+from .arrays import joined, mixed, runs
 from .storage import stored
 
 SAMPLE = 50_000
@@ -37,6 +37,8 @@ WANTED = 0.98
 PARTS = 32  # more if they would outgrow PART_SIZE
 PART_SIZE = 20_000
 COLUMNS = 16
+TOGETHER = 256  # queries that scan a part together
+PAIRS = 100_000  # compared exactly at once
 DOUBT = 2.1  # standard deviations that a partial distance may lie off
 PART_ROWS = "part int, kind int, vec_id long, list int, reach float, vector binary"
 
@@ -258,31 +260,52 @@ def _found(space, queries, wanted, reach, centres, of, ids, x, placed, k) -> pa.
     out, targets = [], space.placed(wanted, True)
     # Rounding may differ from when the lists were chosen; rather one list too many.
     probed = _distances(targets, centres) <= reach[:, None] + 1e-5
-    for query, vector, target, lists in zip(queries, wanted, targets, probed):
-        near = _adaptive_scan(target, placed, np.flatnonzero(lists[of]), k + 1)
-        near = near[ids[near] != query]
-        score = (x[near] * vector).sum(1)
-        best = np.lexsort((ids[near], -score))[:k]
-        out.append((np.full(len(best), query), ids[near][best], score[best]))
+    for begin in range(0, len(queries), TOGETHER):
+        some = slice(begin, begin + TOGETHER)
+        who, near = _adaptive_scan(targets[some], placed, probed[some][:, of], k + 1)
+        who += begin
+        other = ids[near] != queries[who]
+        who, near = who[other], near[other]
+        score = joined([(x[near[c:c + PAIRS]] * wanted[who[c:c + PAIRS]]).sum(1) for c in range(0, len(who), PAIRS)],
+                       np.float64)
+        order = np.lexsort((ids[near], -score, who))
+        first = runs(who[order])
+        best = order[np.arange(len(order)) - np.repeat(first[:-1], np.diff(first)) < k]
+        out.append((queries[who[best]], ids[near[best]], score[best]))
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)],
                                       ["query_id", "vec_id", "score"])
 
 
-def _adaptive_scan(target: np.ndarray, x: np.ndarray, left: np.ndarray, k: int) -> np.ndarray:
-    """Those of the rows ``left`` of ``x`` that the tests leave: the k nearest, ties and near misses."""
-    size = x.shape[1]
-    if len(left) <= k:
-        return left
-    part = ((x[left, :COLUMNS] - target[:COLUMNS])**2).sum(1)
-    first = left[np.argpartition(part, k - 1)[:k]]
-    limit = ((x[first] - target)**2).sum(1).max() * (1 + 1e-5) + 1e-7
+def _adaptive_scan(targets: np.ndarray, x: np.ndarray, left: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a target and a row of ``x`` that the tests leave: the k nearest, ties and near misses.
+
+    ``left`` tells which rows count for each target. All targets read a block of dimensions
+    together; rows that none of them needs any more are left out of the next.
+    """
+    size, at, k = x.shape[1], np.arange(len(x)), min(k, len(x))
+    part = np.where(left, _distances(targets[:, :COLUMNS], x[:, :COLUMNS]), np.inf)
+    first = np.argpartition(part, k - 1, 1)[:, :k]
+    whole = ((x[first] - targets[:, None])**2).sum(2)
+    whole[~np.take_along_axis(left, first, 1)] = np.inf
+    limit = _with_margin(whole.max(1))
     for read in range(COLUMNS, size, COLUMNS):
-        share = read / size
-        keep = part <= limit * share * (1 + DOUBT / read**0.5)**2
-        left, part = left[keep], part[keep]
-        more = slice(read, read + COLUMNS)
-        part = part + ((x[left, more] - target[more])**2).sum(1)
-    return np.union1d(left[part <= limit], first)
+        part[part > (limit * read / size * (1 + DOUBT / read**0.5)**2)[:, None]] = np.inf
+        needed = np.isfinite(part).any(0)
+        at, part = at[needed], part[:, needed]
+        part += _distances(targets[:, read:read + COLUMNS], x[at, read:read + COLUMNS])
+    if len(at) >= k:
+        limit = np.minimum(limit, _with_margin(np.partition(part, k - 1, 1)[:, k - 1]))
+    who, near = np.nonzero((part <= limit[:, None]) & np.isfinite(part))
+    # The rows that set the limit may have failed a test.
+    sure, place = np.nonzero(whole <= limit[:, None])
+    place = first[sure, place]
+    counts = left[sure, place]
+    return np.divmod(np.unique(np.append(who * len(x) + at[near], (sure * len(x) + place)[counts])), len(x))
+
+
+def _with_margin(distance: np.ndarray) -> np.ndarray:
+    """A little more, as distances are rounded."""
+    return distance * (1 + 1e-5) + 1e-5
 
 
 def neighbours_job(spark: SparkSession, base_dir: str) -> DataFrame:
