@@ -83,7 +83,9 @@ class LineIndex:
         """Write ``rows`` as a table sorted by digest within each bucket."""
         self.written += 1
         table = f"{self.name}_{self.written}"
-        (rows.repartition(self.buckets, "digest").write.bucketBy(self.buckets, "digest").sortBy("digest")
+        # A bucket is one task's work, so it is one file, whatever the number of tasks.
+        bucket = F.pmod(F.hash("digest"), F.lit(self.buckets))
+        (rows.repartition(4 * self.buckets, bucket).write.bucketBy(self.buckets, "digest").sortBy("digest")
          .option("path", f"{shared_root(self.spark)}/martkit-tables/{table}").saveAsTable(table))
         return self.spark.table(table)
 
