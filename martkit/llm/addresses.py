@@ -62,15 +62,30 @@ def plain_address(url: Column) -> Column:
                                        .otherwise("")))
 
 
+def _without_dots(address: Column) -> Column:
+    """An address with the steps . and .. of its path taken."""
+    steps = F.split(path_of(address), "/")
+    taken = F.aggregate(steps, F.array().cast("array<string>"), lambda path, step: (
+        F.when(step == "..", F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(1))))
+        .when(step == ".", path).otherwise(F.concat(path, F.array(step)))))
+    closed = F.when(F.element_at(steps, -1).isin(".", ".."), "/").otherwise("")
+    site = F.regexp_extract(address, r"^(.*?://[^/?#]*)", 1)
+    return F.when(F.contains(path_of(address), F.lit("/.")), F.concat(
+        site, F.array_join(taken, "/"), closed, F.regexp_extract(address, r"([?#].*)$", 1))).otherwise(address)
+
+
 def _absolute(link: Column, url: Column) -> Column:
     """A link as written on the page at ``url``, as a whole address."""
-    link = F.trim(link)
+    link = F.regexp_replace(F.trim(link), "(?i)&(amp|#38|#x26);", "&")
     site = F.regexp_extract(url, r"^(.*?://[^/?#]*)", 1)
+    page = F.regexp_extract(url, r"^([^?#]*)", 1)
     folder = F.regexp_extract(url, r"^(.*?://[^/?#]*(?:/[^?#]*/|/)?)", 1)
-    return (F.when(link == "", None).when(link.contains("://"), link)
-            .when(link.startswith("//"), F.concat(F.lit("http:"), link))
-            .when(link.startswith("/"), F.concat(site, link))
-            .otherwise(F.concat(F.regexp_replace(folder, "(?<=[^/])$", "/"), link)))
+    return _without_dots(
+        F.when(link == "", None).when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+        .when(link.startswith("//"), F.concat(F.lit("http:"), link))
+        .when(link.startswith("/"), F.concat(site, link))
+        .when(link.startswith("?"), F.concat(page, link))
+        .otherwise(F.concat(F.regexp_replace(folder, "(?<=[^/])$", "/"), link)))
 
 
 def page_links(pages: DataFrame) -> DataFrame:
