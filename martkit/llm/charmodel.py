@@ -2,26 +2,30 @@
 
 Several models (one for each language, say) share their tables: sorted hashes of character
 n-grams, each with one log probability per model. Words are modelled one by one, so a word
-is scored once however often it occurs in a batch.
+is scored once however often it occurs in a batch. Spark computes the tables from the counts of
+the whole corpus. Tasks hold them up to a fixed size; what is beyond it is found by a join, with
+the same values.
 """
 
 from __future__ import annotations
 
 import unicodedata
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import flat_text, mixed, text_slices, window_hashes, word_bounds, word_hashes
+from .storage import stored
 
 SPACE, BREAK = 32, 10
 BETWEEN = b" \n "  # ends a word and is the context of the next one's first letters
 DISCOUNT = 0.75
-MAX_GRAMS = 5_000_000  # distinct n-grams that one task can hold for scoring
+HELD_GRAMS = 1_000_000  # rows of a model that every task holds; the others are joined
 UNKNOWN = 1 / 4096
 OUTPUT_ROWS = 50_000
 
@@ -107,15 +111,25 @@ def _added_up(held, order: int):
 
 @dataclass
 class CharModel:
-    """Tables for orders 1 to n: n-gram hashes with log probabilities, contexts with weights."""
+    """Tables for orders 1 to n: n-gram hashes with log probabilities, contexts with weights.
+
+    If not ``complete``, only the commonest of the longest n-grams are held, and places where
+    another one ends are ``beyond`` the model; ``look_up`` finds their values.
+    """
 
     names: list[str]
     grams: list[tuple[np.ndarray, np.ndarray]]
     contexts: list[tuple[np.ndarray, np.ndarray]]
+    complete: bool = True
 
     def tables(self) -> tuple:
         """What a broadcast carries; ``CharModel(*tables)`` is the model again."""
-        return self.names, self.grams, self.contexts
+        return self.names, self.grams, self.contexts, self.complete
+
+    def beyond(self, codes: np.ndarray, place: np.ndarray) -> np.ndarray:
+        if self.complete:
+            return np.zeros(len(place), bool)
+        return ~_find(self.grams[-1][0], _ending_at(codes.astype(np.uint64), place, len(self.grams)))[0]
 
     def log_probability(self, codes: np.ndarray, place: np.ndarray) -> np.ndarray:
         """One row for each place, one column for each model."""
@@ -151,40 +165,96 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[at] == wanted, at
 
 
-def fit(counts: DataFrame, order: int = 4) -> CharModel:
-    """Build the tables from all counts; shorter n-grams if there are too many to hold."""
-    while order > 1 and counts.select("gram").distinct().count() > MAX_GRAMS:
-        order -= 1
-        counts = (counts.groupBy("model", F.substring("gram", 2, order).alias("gram"))
-                  .agg(F.sum("n").alias("n")))
-    rows = counts.toPandas().sort_values(["model", "gram"])
-    names = sorted(rows["model"].unique())
+def model_table(counts: DataFrame, names: list[str], order: int = 4) -> DataFrame:
+    """(gram, context, value, n): the whole model, one value in each array for every name.
+
+    Rows hold the log probability of an n-gram's last letter after the others or, where
+    ``context`` is true, the log weight that shorter n-grams have after these letters. ``n`` is
+    how often a longest n-gram occurs. Every grouping and join is on n-grams, so no key has
+    more rows than there are letters.
+    """
     if not names:
-        return CharModel([], [], [])
-    codes = np.frombuffer("".join(rows["gram"]).encode("utf-32-le"), np.uint32).reshape(-1, order)
-    model, n = np.searchsorted(names, rows["model"]), rows["n"].to_numpy(float)
-    levels = []
-    for size in range(order, 0, -1):
-        key, where, gram = np.unique(_ending_at(codes.astype(np.uint64).ravel(), np.arange(
-            size - 1, codes.size, size), size), return_index=True, return_inverse=True)
-        table = np.zeros((len(key), len(names)))
-        np.add.at(table, (gram, model), n)
-        levels.append((key, codes[where], table))
+        return counts.sparkSession.createDataFrame([], "gram string, context boolean, value array<float>, n long")
+    each = range(len(names))
+    n, total, kinds, rest = (F.col(c) for c in ("n", "total", "kinds", "rest"))
+    different = F.array(*[F.sum((n[i] > 0).cast("long")) for i in each])
+    levels = [stored(counts.groupBy("gram").agg(F.array(
+        *[F.sum(F.when(F.col("model") == name, n).otherwise(0)) for name in names]).alias("n")))]
+    for size in range(order - 1, 0, -1):
         # Shorter n-grams count the different letters in front of them, not their occurrences.
-        seen = pd.DataFrame({"gram": gram, "model": model}).drop_duplicates().to_numpy()
-        codes, model, n = codes[where][seen[:, 0], 1:], seen[:, 1], np.ones(len(seen))
-    grams, contexts, below = [], [], None
-    for size, (key, codes, table) in enumerate(reversed(levels), 1):
-        flat = codes.astype(np.uint64).ravel()
-        last = np.arange(size - 1, flat.size, size)
-        context, of = np.unique(_ending_at(flat, last - 1, size - 1), return_inverse=True)
-        total, kinds = np.zeros((2, len(context), len(names)))
-        np.add.at(total, of, table)
-        np.add.at(kinds, of, table > 0)
-        weight = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1)
-        shorter = UNKNOWN if below is None else below[1][_find(below[0], _ending_at(flat, last, size - 1))[1]]
-        value = np.maximum(table - DISCOUNT, 0) / np.maximum(total, 1)[of] + weight[of] * shorter
-        below = key, value
-        grams.append((key, np.log(value).astype(np.float32)))
-        contexts.append((context, np.log(weight).astype(np.float32)))
-    return CharModel(names, grams, contexts)
+        levels.append(stored(levels[-1].groupBy(F.substring("gram", 2, size).alias("gram"))
+                             .agg(different.alias("n"))))
+    weight = [F.when(total[i] > 0, DISCOUNT * kinds[i] / total[i]).otherwise(1.0) for i in each]
+    chance = [F.greatest(n[i] - DISCOUNT, F.lit(0.0)) / F.greatest(total[i], F.lit(1)) + weight[i] * rest[i]
+              for i in each]
+    parts = []
+    shorter = counts.sparkSession.range(1).select(F.lit("").alias("end"), F.array(
+        *[F.lit(UNKNOWN)] * len(names)).alias("rest"))
+    for size, level in enumerate(reversed(levels), 1):
+        before = F.substring("gram", 1, size - 1).alias("before")
+        contexts = level.groupBy(before).agg(F.array(*[F.sum(n[i]) for i in each]).alias("total"),
+                                             different.alias("kinds"))
+        found = stored(level.select("gram", "n", before, F.substring("gram", 2, size - 1).alias("end"))
+                       .join(contexts, "before").join(shorter, "end")
+                       .select("gram", "n", F.array(*chance).alias("chance")))
+        shorter = found.select(F.col("gram").alias("end"), F.col("chance").alias("rest"))
+        parts += [found.select("gram", F.lit(False).alias("context"), _logs([F.col("chance")[i] for i in each]),
+                               sum((n[i] for i in each), F.lit(0)).alias("n")),
+                  contexts.select(F.col("before").alias("gram"), F.lit(True).alias("context"), _logs(weight),
+                                  F.lit(0).cast("long").alias("n"))]
+    return stored(reduce(DataFrame.unionAll, parts))
+
+
+def _logs(values: list[Column]) -> Column:
+    return F.array(*[F.log(v).cast("float") for v in values]).alias("value")
+
+
+def model_names(counts: DataFrame) -> list[str]:
+    return sorted(r.model for r in counts.select("model").distinct().collect())
+
+
+def held_model(table: DataFrame, names: list[str], order: int = 4, limit: int = HELD_GRAMS) -> CharModel:
+    """The model for use in tasks: all of ``table`` or, above ``limit`` rows, its commonest part."""
+    if not names:
+        return CharModel([], [], [])
+    complete = table.count() <= limit
+    if not complete:
+        table = (table.where(~F.col("context") & (F.length("gram") == order))
+                 .orderBy(F.col("n").desc(), "gram").limit(limit))
+    rows = table.select("gram", "context", "value").toArrow().combine_chunks()
+    size = pc.utf8_length(rows["gram"]).to_numpy()
+    context = rows["context"].to_numpy()
+
+    def level(wanted, size):
+        own = rows.filter(pa.array(wanted)).combine_chunks()
+        codes = np.frombuffer("".join(own["gram"].to_pylist()).encode("utf-32-le"), np.uint32)
+        keys = _ending_at(codes.astype(np.uint64), np.arange(1, own.num_rows + 1) * size - 1, size)
+        values = pc.list_flatten(own["value"]).to_numpy().reshape(-1, len(names))
+        by_key = np.argsort(keys)
+        return keys[by_key], values[by_key]
+
+    return CharModel(names, [level(~context & (size == k), k) for k in range(1, order + 1)],
+                     [level(context & (size == k), k) for k in range(order)], complete)
+
+
+def look_up(grams: DataFrame, table: DataFrame, names: list[str], order: int = 4) -> DataFrame:
+    """(gram, value) for different n-grams that need not be in the table.
+
+    The value is that of the longest end of the n-gram in the table, plus the weights of all
+    longer contexts.
+    """
+    keys = [F.struct(F.lit(bool(context)).alias("context"), F.lit(size).alias("size"),
+                     F.substring("gram", order - size + 1, size - context).alias("part"))
+            for size in range(1, order + 1) for context in (0, 1)]
+    wanted = grams.select("gram", F.explode(F.array(*keys)).alias("key")).select("gram", "key.*")
+    entries = table.select(F.col("gram").alias("part"), "context", "value")
+    unknown = F.array(*[F.lit(float(np.log(UNKNOWN))).cast("float")] * len(names))
+    longest = F.max(F.when(~F.col("context"), F.struct("size", "value")))
+    weights = F.collect_list(F.when(F.col("context"), F.struct("size", "value")))  # one for each size
+    found = (wanted.join(entries, ["part", "context"], "left").where("value is not null or size = 1")
+             .groupBy("gram").agg(longest.alias("longest"), weights.alias("weights")))
+    return found.select("gram", F.aggregate(
+        F.filter("weights", lambda w: w["value"].isNotNull() & (w["size"] > F.when(
+            F.col("longest.value").isNotNull(), F.col("longest.size")).otherwise(0))),
+        F.coalesce("longest.value", unknown),
+        lambda total, w: F.zip_with(total, w["value"], lambda a, b: (a + b).cast("float"))).alias("value"))

@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 from martkit.sources.tables import read_table
 
 from .arrays import POWERS, flat_text, joined, mixed, runs, text_slices, word_bounds, word_hashes
-from .charmodel import CharModel, count_grams, fit, letter_table
+from .charmodel import CharModel, count_grams, held_model, letter_table, model_names, model_table
 from .language import held_out
 from .storage import stored
 
 SAMPLE = 40_000     # labelled texts that the classifier is fitted on
-FEATURES = 20_000   # features with a weight
 BEGINNINGS = (5, 6, 7)
 ALPHABET = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïñòóôõöøùúûüßœ"
 # Letters that a sign may stand for.
@@ -246,7 +245,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column) -> DataFra
     constant gives. Without any toxic label all scores are low. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    plain = fit(stored(count_grams(texts.withColumn("model", F.lit("text")), 3)), 3)
+    counts = stored(count_grams(texts.withColumn("model", F.lit("text")), 3))
+    names = model_names(counts)
+    # The decoder only asks for its own letters, so there is a fixed number of n-grams to hold.
+    own = model_table(counts, names, 3).where(~F.col("gram").rlike(f"[^{ALPHABET} \\n]"))
+    plain = held_model(own, names, 3)
     shared = docs.sparkSession.sparkContext.broadcast(plain.tables())
     sample = (labels.where(learn & F.col("toxic").isNotNull())
               .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
@@ -257,9 +260,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column) -> DataFra
                     .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")))
     total = taught.agg(F.sum("toxic"), F.count("*")).first()
     usual = (total[0] or 0) / max(total[1], 1)
-    # Features of at least two toxic texts, strongest first: how far they exceed the usual rate.
-    chosen = (counts.where((F.col("toxic") >= 2) & (F.col("toxic") > 2 * usual * F.col("n")))
-              .orderBy((F.col("toxic") - usual * F.col("n")).desc(), "feature").limit(FEATURES))
+    # Features of at least two toxic texts, and of those twice as often as usual. The labelled
+    # texts are bounded, and so are their features.
+    chosen = counts.where((F.col("toxic") >= 2) & (F.col("toxic") > 2 * usual * F.col("n")))
     known = np.sort(np.array([r.feature for r in chosen.select("feature").collect()],
                              np.int64).view(np.uint64))
     rows = taught.mapInArrow(_hits(shared, known), "toxic int, features array<int>").toPandas()
