@@ -11,6 +11,7 @@ many labels fit into every task, so no text is shuffled.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -67,7 +68,9 @@ class Decoder:
             return word
         plain = [k for k, c in enumerate(word) if c in self.number]
         begin = (len(ALPHABET),) * 2
-        states = {begin: (0.0, "")}
+        # Letters, and the place of the one before each, so that no state copies a text.
+        trail = array("q", [0]), [""]
+        states = {begin: (0.0, 0)}
         for match in re.finditer(r"(.)\1*", word, re.DOTALL):
             sign, times = match[1], len(match[0])
             letters = sign if sign in self.number else SIGNS.get(sign, "")
@@ -75,29 +78,40 @@ class Decoder:
                 continue
             cost = 0.0 if sign in self.number else KEPT_SIGN
             if several and begin not in states:  # a new word may begin here
-                states = states | {begin: max((score + float(self.table[(*last, -1)]), text + " ")
-                                              for last, (score, text) in states.items())}
+                score, at = max((score + float(self.table[(*last, -1)]), at) for last, (score, at) in states.items())
+                states = states | {begin: (score, self._noted(trail, at, " "))}
             before = states
-            once = self._step(states, letters, cost)
+            once = self._step(states, letters, cost, trail)
             states = once
             if times > 1:  # a run of the same letter is one letter or two
-                states = self._step(once, letters, cost)
+                states = self._step(once, letters, cost, trail)
                 if times > 2:
                     states = self._better(once, states)
             if not plain or not plain[0] <= match.start() <= plain[-1]:  # it may be punctuation
                 usual = sign in PUNCTUATION and (plain or set(word) <= set(PUNCTUATION))
                 lost = 0.0 if usual else LOST_SIGN * times
-                states = self._better(states, {k: (score + lost, text) for k, (score, text) in before.items()})
-        return max((score + self.table[(*last, -1)], text) for last, (score, text) in states.items())[1]
+                states = self._better(states, {k: (score + lost, at) for k, (score, at) in before.items()})
+        at = max((score + self.table[(*last, -1)], at) for last, (score, at) in states.items())[1]
+        text = []
+        while at:
+            text.append(trail[1][at])
+            at = trail[0][at]
+        return "".join(reversed(text))
 
-    def _step(self, states, letters, cost):
+    @staticmethod
+    def _noted(trail, at: int, letter: str) -> int:
+        trail[0].append(at)
+        trail[1].append(letter)
+        return len(trail[1]) - 1
+
+    def _step(self, states, letters, cost, trail):
         out = {}
-        for (a, b), (score, text) in states.items():
+        for (a, b), (score, at) in states.items():
             for letter in letters:
                 c = self.number[letter]
-                new = (score + float(self.table[a, b, c]) + cost, text + letter)
-                if (b, c) not in out or out[b, c] < new:
-                    out[b, c] = new
+                new = score + float(self.table[a, b, c]) + cost
+                if (b, c) not in out or out[b, c][0] < new:
+                    out[b, c] = new, self._noted(trail, at, letter)
         return out
 
     @staticmethod
