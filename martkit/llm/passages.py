@@ -1,12 +1,13 @@
 """Repeated passages: documents are parsed into factors copied from earlier documents.
 
 This is relative Lempel-Ziv parsing with the other documents as the reference. The index
-of the reference holds every window of ``size`` words with the earliest document that has
-it. It is cut into blocks by the windows' hashes, so each document's windows are looked up
+of the reference holds every window of ``size`` words with an earlier document that has it and
+its place there. It is cut into blocks by the windows' hashes, so each document's windows are looked up
 in every block at the cost of one shuffle. Going through a document from the left, a factor
-grows for as long as the next window is found in the same source. Windows across the end of
-a factor are looked up like all others, so a passage that is pieced together from several
-sources is found too. Factors are at least ``size`` words long and are cut out of the text.
+grows for as long as the next window is found at the next place of the same source. Windows
+across the end of a factor are looked up like all others and begin factors of their own, so a
+passage that is pieced together from several sources is found too. Factors are at least ``size``
+words long and are cut out of the text.
 
 Windows travel as packed arrays. A task first settles the repeats among its own documents,
 so a passage that a third of all documents share is sent once per task. Windows are compared
@@ -33,7 +34,8 @@ TASK_WINDOWS = 1_000_000    # windows whose repeats are settled before they are
 INDEX_BYTES = 6_000_000     # text whose windows make up one block of the index
 TEXT_BYTES = 24_000_000     # text that is rewritten together
 LAST = 2**63 - 1
-FOUND = "part int, docs binary, starts binary, sources binary"
+FOUND = "part int, docs binary, starts binary, sources binary, places binary, checks binary"
+FOUND_TYPES = {"docs": np.int64, "starts": np.int32, "sources": np.int64, "places": np.int32, "checks": np.uint32}
 
 
 def cut_repeated_passages(docs: DataFrame, size: int = 13, id_column: str = "doc_id",
@@ -43,7 +45,7 @@ def cut_repeated_passages(docs: DataFrame, size: int = 13, id_column: str = "doc
     A word goes if it lies in a run of ``size`` words that a document with a smaller id also
     has, as delivered. White space after a removed word goes with it; the rest of the text
     is unchanged. Adds ``n_words``, ``n_removed`` and ``factors``, an array of (first word,
-    words, source id) that gives the parsed factors. Null and empty texts stay as they are,
+    words, source id, place): these words also stand at that place of the source. Null and empty texts stay as they are,
     with no words. A null id counts as larger than any other; rows with the same id don't
     remove words from each other. All other columns are kept, except that earlier columns
     with the three added names are replaced.
@@ -59,9 +61,9 @@ def cut_repeated_passages(docs: DataFrame, size: int = 13, id_column: str = "doc
                    .repartition("block").sortWithinPartitions("block")
                    .mapInArrow(_looked_up(parts), FOUND))
     added = T.StructType.fromDDL("n_words long, n_removed long, "
-                                 "factors array<struct<first:int,words:int,source:long>>")
+                                 "factors array<struct<first:int,words:int,source:long,place:int>>")
     out = T.StructType([*docs.schema.fields, *added.fields])
-    both = found.select("part", F.lit(0).alias("kind"), "docs", "starts", "sources").unionByName(
+    both = found.select("part", F.lit(0).alias("kind"), *FOUND_TYPES).unionByName(
         texts.select(F.pmod("doc", F.lit(parts)).cast("int").alias("part"), F.lit(1).alias("kind"),
                      "doc", "row"), allowMissingColumns=True)
     return (both.repartition("part").sortWithinPartitions("part", "kind")
@@ -82,21 +84,27 @@ def _column(table, name: str, dtype) -> np.ndarray:
     return joined([_unpacked(x, dtype) for x in table.column(name).to_pylist()], dtype)
 
 
-def _earliest(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order by hash, and for each place in that order the smallest document with the hash."""
-    order = np.argsort(hashes, kind="stable")
-    cuts = runs(hashes[order])
-    least = np.minimum.reduceat(docs[order], cuts[:-1]) if len(order) else docs
-    return order, np.repeat(least, np.diff(cuts))
-
+def _repeats(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray, parts: int):
+    """Windows that a document with a smaller id has too, and which of all windows are new.
 
-def _by_part(docs, starts, sources, parts: int) -> list[tuple]:
-    """Found windows as packed rows, one for each part of the texts."""
-    part = docs % parts
-    order = np.argsort(part, kind="stable")
-    cuts = runs(part[order])
-    return [(int(part[order[a]]), *(_packed(x[order[a:b]]) for x in (docs, starts, sources)))
-            for a, b in zip(cuts[:-1], cuts[1:])]
+    The first are packed rows, one for each part of the texts. The second are places in the input.
+    """
+    order = np.argsort(hashes, kind="stable")
+    hashes, docs, starts = hashes[order], docs[order], starts[order]
+    cuts = runs(hashes)
+    if not len(order):
+        return [], order
+    source = np.repeat(np.minimum.reduceat(docs, cuts[:-1]), np.diff(cuts))
+    own = np.flatnonzero(docs == source)
+    place = np.repeat(starts[own[np.searchsorted(own, cuts[:-1])]], np.diff(cuts))
+    again = np.flatnonzero(docs > source)
+    part = docs[again] % parts
+    by_part = np.argsort(part, kind="stable")
+    again, part = again[by_part], part[by_part]
+    # Low bits of the hash tell apart texts that share an id.
+    columns = [x[again] for x in (docs, starts, source, place)] + [hashes[again].astype(np.uint32)]
+    cuts = runs(part)
+    return [(int(part[a]), *(_packed(x[a:b]) for x in columns)) for a, b in zip(cuts[:-1], cuts[1:])], order[own]
 
 
 def _rows(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
@@ -106,19 +114,17 @@ def _rows(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
 
 
 def _settled(size: int, blocks: int, parts: int):
-    names = ["block", "hashes", "part", "docs", "starts", "sources"]
+    names = ["block", "hashes", "part", *FOUND_TYPES]
 
     def settle(held) -> pa.RecordBatch:
         hashes, docs, starts = (np.concatenate(x) for x in zip(*held))
-        order, least = _earliest(hashes, docs)
-        hashes, docs, starts = hashes[order], docs[order], starts[order]
-        again = docs > least
-        rows = [(-1, None, *r) for r in _by_part(docs[again], starts[again], least[again], parts)]
-        hashes, docs, starts = hashes[~again], docs[~again], starts[~again]
+        again, new = _repeats(hashes, docs, starts, parts)
+        rows = [(-1, None, *r) for r in again]
+        hashes, docs, starts = hashes[new], docs[new], starts[new]
         block = ((hashes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
         cuts = runs(block)
         rows += [(int(block[a]), _packed(hashes[a:b]), None, _packed(docs[a:b]), _packed(starts[a:b]),
-                  None) for a, b in zip(cuts[:-1], cuts[1:])]
+                  None, None, None) for a, b in zip(cuts[:-1], cuts[1:])]
         return _rows(rows, names)
 
     def work(batches):
@@ -143,7 +149,7 @@ def _settled(size: int, blocks: int, parts: int):
 
 
 def _looked_up(parts: int):
-    names = ["part", "docs", "starts", "sources"]
+    names = ["part", *FOUND_TYPES]
 
     def work(batches):
         for table in whole_groups(batches, ["block"]):
@@ -153,35 +159,37 @@ def _looked_up(parts: int):
             cuts = runs(table.column("block").to_numpy())
             for a, b in zip(cuts[:-1], cuts[1:]):
                 own = table.slice(a, b - a)
-                docs = _column(own, "docs", np.int64)
-                order, least = _earliest(_column(own, "hashes", np.uint64), docs)
-                docs, starts = docs[order], _column(own, "starts", np.int32)[order]
-                again = docs > least
-                yield _rows(_by_part(docs[again], starts[again], least[again], parts), names)
+                yield _rows(_repeats(_column(own, "hashes", np.uint64), _column(own, "docs", np.int64),
+                                     _column(own, "starts", np.int32), parts)[0], names)
 
     return work
 
 
 def _rewritten(size: int, text_at: int):
     def rewrite(batch, found):
-        docs, starts, sources = found
+        docs, starts, sources, places, checks = found
         data, at = flat_text(batch.column("text"))
         begins, _, first = word_bounds(data, at)
+        hashes = window_hashes(word_hashes(data, begins), size).astype(np.uint32)
         counts, removed, factors, texts = np.diff(first), [], [], []
         ids = batch.column("doc").to_numpy()
         lows, highs = np.searchsorted(docs, ids), np.searchsorted(docs, ids, "right")
         for k, (low, high) in enumerate(zip(lows, highs)):
-            if low == high:
+            own = low + np.flatnonzero(starts[low:high] <= counts[k] - size)
+            own = own[hashes[first[k] + starts[own]] == checks[own]]
+            at_word, once = np.unique(starts[own], return_index=True)
+            if not len(own):
                 removed.append(0), factors.append([]), texts.append(None)
                 continue
-            at_word, source = starts[low:high], sources[low:high]
-            gone = np.zeros(counts[k] + 1, np.int8)
-            for step in range(size):
-                gone[at_word + step] = 1
-            new = np.append(0, np.flatnonzero((np.diff(at_word) > 1) | (np.diff(source) != 0)) + 1)
-            last = np.append(new[1:], len(at_word)) - 1
-            factors.append([(int(at_word[i]), int(at_word[j] - at_word[i]) + size, int(source[i]))
-                            for i, j in zip(new, last)])
+            source, place = sources[own[once]], places[own[once]]
+            new = np.append(0, np.flatnonzero((np.diff(at_word) != 1) | (np.diff(source) != 0)
+                                              | (np.diff(place) != 1)) + 1)
+            words = np.diff(np.append(new, len(at_word))) + size - 1
+            factors.append([tuple(map(int, f)) for f in zip(at_word[new], words, source[new], place[new])])
+            change = np.zeros(counts[k] + 1, np.int64)
+            np.add.at(change, at_word[new], 1)
+            np.add.at(change, at_word[new] + words, -1)
+            gone = (np.cumsum(change) > 0).astype(np.int8)
             removed.append(int(gone.sum()))
             edges = np.flatnonzero(np.diff(np.concatenate(([1], gone[:-1], [1]))))
             bounds = np.append(begins[first[k]:first[k + 1]], at[k + 1])
@@ -193,16 +201,16 @@ def _rewritten(size: int, text_at: int):
         changed = pa.array([x is not None for x in texts])
         new_text = pa.array(texts, pa.binary()).cast(columns[text_at].type)
         columns[text_at] = pc.if_else(changed, new_text, columns[text_at])
-        kind = pa.list_(pa.struct([("first", pa.int32()), ("words", pa.int32()), ("source", pa.int64())]))
+        kind = pa.list_(pa.struct([("first", pa.int32()), ("words", pa.int32()), ("source", pa.int64()),
+                                   ("place", pa.int32())]))
         columns += [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(factors, kind)]
         names = [f.name for f in row.type] + ["n_words", "n_removed", "factors"]
         return pa.RecordBatch.from_arrays(columns, names)
 
     def gathered(held):
-        docs, starts, sources = (joined([_column(t, n, kind) for t in held], kind) for n, kind in
-                                 (("docs", np.int64), ("starts", np.int32), ("sources", np.int64)))
-        order = np.lexsort((starts, docs))
-        return docs[order], starts[order], sources[order]
+        columns = [joined([_column(t, n, kind) for t in held], kind) for n, kind in FOUND_TYPES.items()]
+        order = np.lexsort((columns[1], columns[0]))
+        return [c[order] for c in columns]
 
     def work(batches):
         part, held, found = None, [], None
