@@ -66,6 +66,13 @@ def converted(field: Field) -> Column:
     return c.alias(field.name)
 
 
+def repaired(field: Field) -> Column:
+    """The typed value; a bad number or date becomes NULL and an over-long text is cut to its width."""
+    if field.kind == "text" and field.width is not None:
+        return F.substring(F.col(field.name), 1, field.width).alias(field.name)
+    return converted(field)
+
+
 def problem(field: Field) -> Column | None:
     """The reason a value is bad, or NULL; None for fields that cannot be bad."""
     c = F.col(field.name)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.operators import calendar as cal
@@ -181,6 +181,30 @@ def weekday_returns(staged: DataFrame) -> DataFrame:
                  F.stddev_samp(change).alias("StdDevReturn")))
 
 
+def drawdowns(staged: DataFrame) -> DataFrame:
+    """Each asset's deepest fall from an earlier peak of its close, and when it recovered.
+
+    An asset has at most one close per calendar day, so its window is small however often its
+    quotes were delivered.
+    """
+    daily = (quotes_in_calendar(staged, "Year").groupBy("Crypto", "date")
+             .agg(F.max_by("close", "column1").alias("close"))
+             .where((F.col("close") > 0) & (F.col("close") < float("inf"))))
+    so_far = Window.partitionBy("Crypto").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    falls = (daily.withColumn("peak", F.max("close").over(so_far))
+             .withColumn("peak_date", F.last(F.when(F.col("close") == F.col("peak"), F.col("date")), True).over(so_far))
+             .withColumn("fall", F.col("close") / F.col("peak") - 1))
+    worst = falls.groupBy("Crypto").agg(F.min_by(F.struct(*falls.columns[1:]), F.struct("fall", "date")).alias("w"))
+    worst = worst.select("Crypto", "w.*").withColumnsRenamed({"date": "trough_date", "close": "trough"})
+    later = daily.join(worst.where("fall < 0").select("Crypto", "trough_date", "peak"), "Crypto").where(
+        "date > trough_date AND close >= peak")
+    recovered = later.groupBy("Crypto").agg(F.min("date").alias("RecoveryDate"))
+    fell = {"PeakDate": "peak_date", "PeakClose": "peak", "TroughDate": "trough_date", "TroughClose": "trough"}
+    return worst.join(recovered, "Crypto", "left").select(
+        "Crypto", F.col("fall").alias("Drawdown"),
+        *[F.when(F.col("fall") < 0, F.col(c)).alias(name) for name, c in fell.items()], "RecoveryDate")
+
+
 # Jobs over a folder of input tables -------------------------------------------------------
 
 def _mart(spark: SparkSession, base_dir: str) -> PriceMart:
@@ -239,6 +263,10 @@ def weekday_returns_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return weekday_returns(stage_job(spark, base_dir))
 
 
+def drawdowns_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return drawdowns(stage_job(spark, base_dir))
+
+
 def build_mart(spark: SparkSession, base_dir: str, store=None) -> DataFrame:
     """Publish staging, the asset and calendar dimensions and the fact as ``price_mart`` tables.
 

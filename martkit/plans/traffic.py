@@ -248,13 +248,16 @@ def _lookup_sides(dims: TrafficDimensions):
     ]
 
 
-def fact(staged: DataFrame, dims: TrafficDimensions) -> DataFrame:
-    """One row per staged row that finds all five lookups; nine counts zero-filled."""
+def fact(staged: DataFrame, dims: TrafficDimensions, *also: str) -> DataFrame:
+    """One row per staged row that finds all five lookups; nine counts zero-filled.
+
+    Columns of the staged rows named in ``also`` come first.
+    """
     joined = staged
     for _, side, rows, cond, _key in _lookup_sides(dims):
         joined = joined.join(as_lookup(side, rows), cond, "inner")
     return joined.select(
-        "Count_point_id", "kDate", "k_Direction_of_Travel", "k_Hour", "k_Local_Authority_ID", "k_Road_Category",
+        *also, "Count_point_id", "kDate", "k_Direction_of_Travel", "k_Hour", "k_Local_Authority_ID", "k_Road_Category",
         "Latitude", "Longitude", "Pedal_cycles", "Two_wheeled_motor_vehicles",
         *[fill_zero(c).alias(c) for c in ZERO_FILLED])
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martkit.operators.keys import KeyedDimension
 from martkit.operators.lookups import as_lookup, sized
@@ -20,6 +21,7 @@ from martkit.sources.tables import read_table
 
 YEAR_FACT = "f.traffic_by_year"
 RUNS = "martkit.year_runs"  # the view's property that names the run of each year
+SOURCES = "martkit.year_sources"  # the runs that its rows were computed from
 
 # What a fact row's keys stand for, by dimension: its key and its attributes.
 NATURAL = {"direction": ("k_Direction_of_Travel", ["Direction_of_Travel"]), "hour": ("k_Hour", ["Hour"]),
@@ -27,12 +29,40 @@ NATURAL = {"direction": ("k_Direction_of_Travel", ["Direction_of_Travel"]), "hou
            "road": ("k_Road_Category", ["Road_Category", "Road_Types"])}
 
 
-def year_runs(spark: SparkSession) -> dict[int, str]:
-    """The published run of each calendar year; empty before the first publication."""
-    if not spark.catalog.tableExists(YEAR_FACT):
+def year_runs(spark: SparkSession, table: str = YEAR_FACT, kind: str = RUNS) -> dict[int, str]:
+    """The run that a table laid out by year shows for each year; empty before its first publication."""
+    if not spark.catalog.tableExists(table):
         return {}
-    shown = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {YEAR_FACT}").collect()}
-    return {int(year): run for year, run in (pair.split("=") for pair in shown.get(RUNS, "").split(";") if pair)}
+    shown = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    return {int(year): run for year, run in (pair.split("=") for pair in shown.get(kind, "").split(";") if pair)}
+
+
+def write_years(store: MartStore, table: str, rows: DataFrame, columns: StructType) -> list[int]:
+    """Write rows with a ``calendar_year`` as this run's and return their years; nothing is published yet."""
+    spark, folder = store.spark, store.table_folder(table)
+    # Rebalancing by year writes few files per year and still splits a large one over many tasks.
+    (rows.hint("rebalance", "calendar_year").withColumn("run_id", F.lit(store.run_id))
+     .write.mode("append").partitionBy("calendar_year", "run_id").parquet(folder))
+    spark.createDataFrame([], columns).write.mode("ignore").parquet(f"{folder}/calendar_year=0/run_id=none")
+    written = spark.read.parquet(folder).where(F.col("run_id") == store.run_id)
+    return [r["calendar_year"] for r in written.select("calendar_year").distinct().collect()]
+
+
+def show_years(store: MartStore, table: str, columns: StructType, runs: dict[int, str],
+               sources: dict[int, str] | None = None) -> DataFrame:
+    """Publish the given run of each year, all years at once.
+
+    ``sources`` are the runs that the rows were computed from, if they come from another table.
+    """
+    ensure_namespaces(store.spark, [table.split(".")[0]])
+    chosen = " OR ".join(f"(calendar_year = {year} AND run_id = '{run}')" for year, run in sorted(runs.items()))
+    named = ", ".join(f"'{kind}' = '{';'.join(f'{year}={run}' for year, run in sorted(of.items()))}'"
+                      for kind, of in ((RUNS, runs), (SOURCES, sources or {})))
+    names = ", ".join(f.name for f in columns.fields)
+    store.spark.sql(f"""
+        CREATE OR REPLACE VIEW {table} TBLPROPERTIES ({named}) AS
+        SELECT {names}, calendar_year FROM parquet.`{store.table_folder(table)}` WHERE {chosen or 'false'}""")
+    return store.spark.table(table)
 
 
 def publish_years(store: MartStore, fact: DataFrame, keep_others: bool = True) -> DataFrame:
@@ -40,23 +70,11 @@ def publish_years(store: MartStore, fact: DataFrame, keep_others: bool = True) -
 
     Without ``keep_others``, all other years go as well.
     """
-    spark, folder = store.spark, store.table_folder(YEAR_FACT)
-    dated = conform(fact, schema(FACT_DDL)).withColumn("calendar_year", F.expr("kDate div 10000").cast("int"))
-    # Rebalancing by year writes few files per year and still splits a large one over many tasks.
-    (dated.hint("rebalance", "calendar_year").withColumn("run_id", F.lit(store.run_id))
-     .write.mode("append").partitionBy("calendar_year", "run_id").parquet(folder))
-    spark.createDataFrame([], schema(FACT_DDL)).write.mode("ignore").parquet(f"{folder}/calendar_year=0/run_id=none")
-    written = spark.read.parquet(folder).where(F.col("run_id") == store.run_id)
-    runs = year_runs(spark) if keep_others else {}
-    runs.update({r["calendar_year"]: store.run_id for r in written.select("calendar_year").distinct().collect()})
-    ensure_namespaces(spark, [YEAR_FACT.split(".")[0]])
-    chosen = " OR ".join(f"(calendar_year = {year} AND run_id = '{run}')" for year, run in sorted(runs.items()))
-    named = ";".join(f"{year}={run}" for year, run in sorted(runs.items()))
-    columns = ", ".join(f.name for f in schema(FACT_DDL).fields)
-    spark.sql(f"""
-        CREATE OR REPLACE VIEW {YEAR_FACT} TBLPROPERTIES ('{RUNS}' = '{named}') AS
-        SELECT {columns}, calendar_year FROM parquet.`{folder}` WHERE {chosen or 'false'}""")
-    return spark.table(YEAR_FACT)
+    columns = schema(FACT_DDL)
+    dated = conform(fact, columns).withColumn("calendar_year", F.expr("kDate div 10000").cast("int"))
+    years = write_years(store, YEAR_FACT, dated, columns)
+    runs = year_runs(store.spark) if keep_others else {}
+    return show_years(store, YEAR_FACT, columns, runs | dict.fromkeys(years, store.run_id))
 
 
 def add_members(store: MartStore, staged: DataFrame) -> T.TrafficDimensions:

@@ -119,6 +119,23 @@ def write_version(store: MartStore, table: str, df: DataFrame) -> str:
     return path
 
 
+def write_addition(store: MartStore, table: str, df: DataFrame) -> str:
+    """Write rows to be added to a published table, without writing its present rows again.
+
+    Returns what ``point_tables`` takes as the table's folder: a pattern that names the present
+    folders and the new one. Nothing is published yet.
+    """
+    path = write_version(store, table, df)
+    current = published_versions(store)[1].get(table)
+    if current is None:
+        return path
+    start = f"{store.table_folder(table)}/run="
+    runs = current[1].removeprefix(start).strip("{}")
+    if not current[1].startswith(start) or "/" in runs:
+        raise ValueError(f"{table} can't be added to: its rows lie in {current[1]}")
+    return f"{start}{{{runs},{store.run_id}}}"
+
+
 def remove_own_folder(store: MartStore, folder: str) -> None:
     """Delete a folder inside a version that ``store`` itself has written."""
     if not any(folder == own or folder.startswith(f"{own}/") for own in store.written.values()):
