@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +38,16 @@ def test_readers_see_one_run_between_all_changes(spark, tmp_path):
     assert {t: rows.count() for t, rows in read_published(store).items()} == dict.fromkeys(TABLES, 3)
 
 
+def test_applications_with_catalogs_of_their_own_share_a_warehouse(spark):
+    # Another application on the same warehouse publishes while this one does.
+    other = SimpleNamespace(conf=spark.conf, sparkContext=SimpleNamespace(applicationId="another"))
+    here = store_for(spark, "shared")
+    store = _publish(spark, here.root, 1)
+    _publish(spark, store_for(other, "shared").root, 2)
+    assert store_for(spark, "shared").root == here.root
+    assert {run for run, _folder, _columns in published_versions(here)[1].values()} == {store.run_id}
+
+
 @pytest.mark.parametrize("stop, shown", [(TABLES[0], 1), ("record", 2)])
 def test_a_stopped_switch_leaves_one_run_and_the_next_carries_on(spark, tmp_path, stop, shown):
     def stop_there(changed):
