@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from martkit.plans import traffic_load, traffic_watch
 from martkit.plans.reference_sql import sql_text
 from martkit.session import checkpoint, materialize, temporary_copies
-from martkit.sources.catalog import point_tables, published_versions, read_published, store_for, write_version
+from martkit.sources.catalog import (point_tables, published_versions, read_published, store_for, write_addition,
+                                     write_version)
 from tests.conftest import duckdb_rows, sf_dir
 
 TABLES = ["switch.keys", "switch.labels"]
@@ -48,6 +49,15 @@ def test_applications_with_catalogs_of_their_own_share_a_warehouse(spark):
     assert {run for run, _folder, _columns in published_versions(here)[1].values()} == {store.run_id}
 
 
+def test_rows_are_added_to_the_own_table_while_another_application_publishes(spark):
+    other = SimpleNamespace(conf=spark.conf, sparkContext=SimpleNamespace(applicationId="another"))
+    store = _publish(spark, store_for(spark, "added").root, 1)
+    _publish(spark, store_for(other, "added").root, 2)
+    again = store_for(spark, "added")
+    folders = write_addition(again, TABLES[0], spark.range(2).selectExpr("id", "1 AS value"))
+    assert folders.endswith(f"run={{{store.run_id},{again.run_id}}}")
+
+
 @pytest.mark.parametrize("stop, shown", [(TABLES[0], 1), ("record", 2)])
 def test_a_stopped_switch_leaves_one_run_and_the_next_carries_on(spark, tmp_path, stop, shown):
     def stop_there(changed):
