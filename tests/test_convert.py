@@ -1,6 +1,6 @@
 """Which texts count as bad values, on rows made up for the test."""
 
-from martkit.operators.convert import Field, column_profile, split_bad_rows
+from martkit.operators.convert import Field, column_profile, split_bad_rows, typed_or_raw
 
 FIELDS = [Field("n", "bigint"), Field("d", "double"), Field("t", "timestamp"), Field("s", "text", 3)]
 GOOD = [("12", "1.5", "2019-12-31 23:59:59", "abc"), (None, None, None, None), ("-7", ".5", "2020-02-29 00:00:00", "")]
@@ -18,3 +18,10 @@ def test_bad_values_are_set_aside_with_their_column_and_reason(spark):
     assert {tuple(r) for r in bad.collect()} == {(*row, column, reason) for row, column, reason in BAD}
     profile = {r.column_name: (r.too_long, r.bad_type) for r in column_profile(rows, FIELDS).collect()}
     assert profile == {"n": (0, 2), "d": (0, 2), "t": (0, 3), "s": (1, 0)}
+
+
+def test_each_value_is_converted_once(spark):
+    rows = spark.createDataFrame(GOOD, "n string, d string, t string, s string")
+    for result in (typed_or_raw(rows, FIELDS), split_bad_rows(rows, FIELDS)[0]):
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("RLIKE") == 3
