@@ -120,3 +120,12 @@ def test_a_file_with_swapped_columns_is_refused_whole(spark, tmp_path):
     staged = traffic_load.load_files(spark, [str(tmp_path / f"{n}.csv") for n in ("swapped", "empty", "good")],
                                      store_for(spark, "traffic", str(tmp_path / "mart")))
     assert [r.Road_name for r in staged.collect()] == ["A 1\nnorth"]
+
+
+def test_a_task_keeps_both_sides_open_without_sorting(spark):
+    # Spark sorts all further rows of a task as soon as it has as many open files as it may have.
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    with traffic_load._two_open_files(spark):
+        assert int(spark.conf.get(name)) > 2
+    assert spark.conf.get(name) == before
