@@ -25,3 +25,15 @@ def test_each_value_is_converted_once(spark):
     for result in (typed_or_raw(rows, FIELDS), split_bad_rows(rows, FIELDS)[0]):
         plan = result._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("RLIKE") == 3
+
+
+def test_numbers_dates_and_widths_follow_the_declared_rules(spark):
+    # Made-up texts: each is right or wrong by one rule.
+    whole = {"5": 5, "-5": -5, "007": 7, "-0": 0, "-": None, "+5": None, " 5": None, "5.0": None, "9" * 19: None, "5\n": None}
+    days = {c: c for c in ("2019-05-01 23:59:59", "2020-02-29 00:00:00", "0001-01-01 00:00:00")} | dict.fromkeys(
+        ["2019-02-29 00:00:00", "2019-05-01 24:00:00", "2019-05-01 10:00:60", "2019-05-01", "2019-05-01T10:00:00"])
+    names = {"ab": "ab", "éü": "éü", "éüa": None, "abc": None}
+    for field, cases in ((Field("c", "bigint"), whole), (Field("c", "timestamp"), days), (Field("c", "text", 2), names)):
+        good, bad = split_bad_rows(spark.createDataFrame([(c,) for c in cases], "c string"), [field])
+        assert {str(r.c) for r in good.collect()} == {str(v) for v in cases.values() if v is not None}
+        assert {r.c for r in bad.collect()} == {c for c, v in cases.items() if v is None}
