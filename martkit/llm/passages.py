@@ -17,6 +17,8 @@ by 64-bit hashes: over n different windows, one is taken for another with a chan
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,7 +28,7 @@ from pyspark.sql import types as T
 
 from martkit.sources.tables import read_table
 
-from .arrays import (flat_text, joined, runs, text_slices, whole_groups, window_hashes, word_bounds,
+from .arrays import (flat_text, give_back_memory, joined, runs, text_slices, whole_groups, window_hashes, word_bounds,
                      word_hashes)
 from .storage import stored
 
@@ -119,7 +121,7 @@ def _settled(size: int, blocks: int, parts: int):
     def settle(held) -> pa.RecordBatch:
         hashes, docs, starts = (np.concatenate(x) for x in zip(*held))
         again, new = _repeats(hashes, docs, starts, parts)
-        rows = [(-1, None, *r) for r in again]
+        rows = [(-1 - r[0], None, *r) for r in again]  # settled rows need no block and are dealt by their part
         hashes, docs, starts = hashes[new], docs[new], starts[new]
         block = ((hashes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
         cuts = runs(block)
@@ -144,6 +146,8 @@ def _settled(size: int, blocks: int, parts: int):
                 held, count = [], 0
         if held:
             yield settle(held)
+        held = []
+        give_back_memory()
 
     return work
 
@@ -152,10 +156,15 @@ def _looked_up(parts: int):
     names = ["part", *FOUND_TYPES]
 
     def work(batches):
-        for table in whole_groups(batches, ["block"]):
-            ready = pc.less(table.column("block"), 0)
-            yield from table.filter(ready).select(names).to_batches()
-            table = table.filter(pc.invert(ready))
+        batches = iter(batches)
+        rest = None
+        for batch in batches:  # settled rows come first and pass through batch by batch
+            ready = pc.less(batch.column("block"), 0)
+            yield batch.filter(ready).select(names)
+            rest = batch.filter(pc.invert(ready))
+            if rest.num_rows:
+                break
+        for table in whole_groups(chain([] if rest is None else [rest], batches), ["block"]):
             cuts = runs(table.column("block").to_numpy())
             for a, b in zip(cuts[:-1], cuts[1:]):
                 own = table.slice(a, b - a)

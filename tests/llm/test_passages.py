@@ -1,5 +1,7 @@
 """Factors of repeated passages, held against the words of their sources."""
 
+import pyarrow as pa
+
 from martkit.llm import passages
 
 
@@ -28,3 +30,18 @@ def test_texts_that_share_an_id_lose_only_their_own_repeats(documents):
          (2, f"{common} tail")])).collect()
     assert sorted((r.doc_id or 9, r.text or "") for r in rows) == [
         (1, common), (2, other), (2, "tail"), (2, "tail"), (9, ""), (9, ""), (9, "a ")]
+
+
+def test_settled_rows_pass_through_batch_by_batch():
+    kinds = [("block", pa.int32()), ("hashes", pa.binary()), ("part", pa.int32()),
+             *((name, pa.binary()) for name in passages.FOUND_TYPES)]
+    read = []
+
+    def batches():
+        for part in range(3):
+            read.append(part)
+            yield pa.RecordBatch.from_pylist([{"block": -1, "part": part}], pa.schema(kinds))
+
+    found = passages._looked_up(parts=3)(batches())
+    assert next(found).column("part").to_pylist() == [0] and read == [0]
+    assert [batch.column("part").to_pylist() for batch in found] == [[1], [2]]
