@@ -7,12 +7,15 @@ functions work on the UTF-8 bytes of many texts at once, so nothing loops over w
 from __future__ import annotations
 
 import ctypes
+import sys
+import types
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2_000_000
+WORKER_STATE = "martkit_worker_state"
 
 _SEPARATORS = np.zeros(256, bool)
 _SEPARATORS[[0x20, *range(0x09, 0x0E)]] = True
@@ -73,8 +76,31 @@ def give_back_memory() -> None:
         trim(0)
 
 
-def text_slices(batches, text: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices of about ``limit`` bytes of text, one row at least."""
+def worker_state(name: str, make):
+    """Something that a Python worker keeps between tasks; the functions of a job don't.
+
+    It is dropped as soon as the worker reads texts for another purpose, see ``text_slices``.
+    """
+    module = sys.modules.setdefault(WORKER_STATE, types.ModuleType(WORKER_STATE))
+    if not hasattr(module, name):
+        setattr(module, name, make())
+    return getattr(module, name)
+
+
+def _drop_worker_state(keeps: str | None) -> None:
+    state = vars(sys.modules.get(WORKER_STATE, types.ModuleType(WORKER_STATE)))
+    for name in [n for n in state if n != keeps and not n.startswith("__")]:
+        del state[name]
+
+
+def text_slices(batches, text: str = "text", limit: int = SLICE_BYTES,
+                keeps: str | None = None) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices of about ``limit`` bytes of text, one row at least.
+
+    ``keeps`` names the ``worker_state`` that the caller uses. What earlier tasks kept under other
+    names would only take memory from this one, so it is dropped.
+    """
+    _drop_worker_state(keeps)
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -185,3 +211,5 @@ def whole_groups(batches, keys: list[str]) -> Iterator[pa.Table]:
         held.append(batch.slice(begin))
     if held:
         yield pa.Table.from_batches(held)
+        held = []
+    give_back_memory()

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .arrays import flat_text, mixed, text_slices, window_hashes, word_bounds, word_hashes
+from .arrays import flat_text, give_back_memory, mixed, text_slices, window_hashes, word_bounds, word_hashes
 from .storage import stored
 
 SPACE, BREAK = 32, 10
@@ -28,6 +28,7 @@ DISCOUNT = 0.75
 HELD_GRAMS = 1_000_000  # rows of a model that every task holds; the others are joined
 UNKNOWN = 1 / 4096
 OUTPUT_ROWS = 50_000
+COUNTED_GRAMS = 250_000  # counts that a task holds before it adds them up
 
 
 def letter_table() -> np.ndarray:
@@ -65,7 +66,8 @@ def distinct_words(batch: pa.RecordBatch):
 def count_grams(texts: DataFrame, order: int = 4) -> DataFrame:
     """(model, gram, n): how often each run of ``order`` characters occurs in each model's texts.
 
-    ``texts`` has columns text and model. Tasks add up their own counts first.
+    ``texts`` has columns text and model. Tasks add up their own counts first, as far as these fit
+    their memory.
     """
     def count(batches):
         letters, held = letter_table(), []
@@ -85,26 +87,34 @@ def count_grams(texts: DataFrame, order: int = 4) -> DataFrame:
                 times = np.bincount(number[texts_of == k], minlength=len(starts))
                 n = np.bincount(gram, times[word[place]], len(grams)).astype(np.int64)
                 held.append((name, rows[n > 0], n[n > 0]))
-            if sum(len(n) for _, _, n in held) > 1_000_000:
+            if sum(len(n) for _, _, n in held) > COUNTED_GRAMS:
                 held = list(_added_up(held, order))
-        for name, rows, n in _added_up(held, order):
-            for first in range(0, len(n), OUTPUT_ROWS):
-                own = n[first:first + OUTPUT_ROWS]
-                text = rows[first:first + OUTPUT_ROWS].astype(np.uint32).tobytes().decode("utf-32-le")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([name] * len(own)), pa.array([text[k:k + order] for k in
-                                                            range(0, len(text), order)]), pa.array(own)],
-                    ["model", "gram", "n"])
+                if sum(len(n) for _, _, n in held) > COUNTED_GRAMS // 2:  # mostly different ones
+                    yield from _count_rows(held, order)
+                    held = []
+        yield from _count_rows(_added_up(held, order), order)
+        held = []
+        give_back_memory()
 
     return (texts.select("text", "model").mapInArrow(count, "model string, gram string, n long")
             .groupBy("model", "gram").agg(F.sum("n").alias("n")))
 
 
+def _count_rows(counts, order: int):
+    for name, rows, n in counts:
+        for first in range(0, len(n), OUTPUT_ROWS):
+            own = n[first:first + OUTPUT_ROWS]
+            text = rows[first:first + OUTPUT_ROWS].astype(np.uint32).tobytes().decode("utf-32-le")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name] * len(own)), pa.array([text[k:k + order] for k in range(0, len(text), order)]),
+                 pa.array(own)], ["model", "gram", "n"])
+
+
 def _added_up(held, order: int):
     for name in sorted({h[0] for h in held}):
         rows = np.concatenate([r for m, r, _ in held if m == name])
         n = np.concatenate([x for m, _, x in held if m == name])
-        _, where, gram = np.unique(window_hashes(rows.ravel().astype(np.uint64), order)[::order],
+        _, where, gram = np.unique(_ending_at(rows.ravel(), np.arange(1, len(rows) + 1) * order - 1, order),
                                    return_index=True, return_inverse=True)
         yield name, rows[where], np.bincount(gram, n).astype(np.int64)
 
@@ -154,7 +164,7 @@ class CharModel:
 def _ending_at(codes: np.ndarray, place: np.ndarray, order: int) -> np.ndarray:
     if not order:
         return np.zeros(len(place), np.uint64)
-    total = codes[place - order + 1]
+    total = codes[place - order + 1].astype(np.uint64)
     for k in range(order - 2, -1, -1):
         total = total * np.uint64(0xC2B2AE3D27D4EB4F) + codes[place - k]
     return mixed(total)

@@ -10,8 +10,6 @@ hash buckets of a length, so a length that many documents share is no single tas
 from __future__ import annotations
 
 import os
-import sys
-import types
 import zlib
 from collections import defaultdict
 
@@ -23,7 +21,7 @@ from pyspark.sql import functions as F
 
 from martkit.sources.tables import read_table
 
-from .arrays import flat_text, text_slices, word_bounds, word_hashes
+from .arrays import flat_text, text_slices, word_bounds, word_hashes, worker_state
 from .storage import stored
 
 BUCKETS = 64
@@ -117,14 +115,6 @@ def _slot_of(plan: np.ndarray):
     return slot_of
 
 
-def _worker_state(name: str, make):
-    """Something that a Python worker keeps between tasks; the functions of a job don't."""
-    module = sys.modules.setdefault("martkit_worker_state", types.ModuleType("martkit_worker_state"))
-    if not hasattr(module, name):
-        setattr(module, name, make())
-    return getattr(module, name)
-
-
 class _Words:
     """Token ids of the words seen so far, by the words' hashes in a sorted array."""
 
@@ -174,8 +164,8 @@ def _tokenized(model, length: int, end_id: int):
     def work(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         name = f"words_{zlib.crc32(model.value)}"
-        words = _worker_state(name, lambda: _Words(model.value))
-        for batch in text_slices(batches):
+        words = worker_state(name, lambda: _Words(model.value))
+        for batch in text_slices(batches, keeps=name):
             ids, cuts = words.encode(*flat_text(batch.column("text")))
             ids = np.insert(ids, cuts[1:], end_id)
             cuts = cuts + np.arange(len(cuts))

@@ -5,10 +5,11 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.llm import charmodel, language
+from martkit.llm import arrays, charmodel, language
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +76,19 @@ def test_languages_are_the_same_however_few_grams_tasks_hold(spark, texts):
     assert len(few) == len(docs.collect())
     for a, b in zip(few, all_held):
         assert (a[0], a[1], a[3]) == (b[0], b[1], b[3]) and abs(a[2] - b[2]) < 1e-4
+
+
+def test_counts_are_whole_however_few_a_task_holds(spark, texts, monkeypatch):
+    docs = spark.createDataFrame(texts, "doc_id long, text string, model string")
+    whole = sorted(map(tuple, charmodel.count_grams(docs).collect()))
+    monkeypatch.setattr(charmodel, "COUNTED_GRAMS", 10)
+    assert sorted(map(tuple, charmodel.count_grams(docs).collect())) == whole
+
+
+def test_what_tasks_keep_is_dropped_when_texts_are_read_for_another_purpose():
+    texts = pa.RecordBatch.from_pydict({"text": ["one", "two"]})
+    kept = arrays.worker_state("ids", lambda: ["some", "ids"])
+    assert [b.num_rows for b in arrays.text_slices([texts], keeps="ids")] == [2]
+    assert arrays.worker_state("ids", list) is kept
+    assert [b.num_rows for b in arrays.text_slices([texts])] == [2]
+    assert arrays.worker_state("ids", list) == []
