@@ -14,7 +14,7 @@ from martkit.operators.convert import repaired
 from martkit.plans import traffic as T
 from martkit.plans.traffic_load import FACT_DDL, FACT_TABLE, QUARANTINE_TABLE, load, schema
 from martkit.plans.traffic_years import add_members, with_natural_keys
-from martkit.session import materialize
+from martkit.session import materialize, small_methods
 from martkit.sources.catalog import (MartStore, conform, ensure_table, point_tables, published_versions, store_for,
                                      write_addition)
 
@@ -60,6 +60,7 @@ def retry_quarantined(store: MartStore) -> DataFrame:
 def quarantine_retry_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the count rows, then try the refused ones twice; the second try finds all of them settled."""
     load(spark, T.read_raw(spark, base_dir), store_for(spark, "traffic"))
-    for _ in range(2):
-        retry_quarantined(store_for(spark, "traffic"))
+    with small_methods(spark):
+        for _ in range(2):
+            retry_quarantined(store_for(spark, "traffic"))
     return with_natural_keys(spark.table(FACT_TABLE))

@@ -129,3 +129,11 @@ def test_a_task_keeps_both_sides_open_without_sorting(spark):
     with traffic_load._two_open_files(spark):
         assert int(spark.conf.get(name)) > 2
     assert spark.conf.get(name) == before
+
+
+def test_wide_rows_are_loaded_by_methods_that_the_vm_compiles(spark, raw, tmp_path):
+    name, limits = "spark.sql.codegen.hugeMethodLimit", set()
+    before = spark.conf.get(name)
+    traffic_load.load(spark, raw, store_for(spark, "traffic", str(tmp_path)),
+                      on_step=lambda _step: limits.add(spark.conf.get(name)))
+    assert limits == {"8000"} and spark.conf.get(name) == before
