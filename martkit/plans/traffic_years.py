@@ -16,6 +16,7 @@ from martkit.operators.lookups import as_lookup, sized
 from martkit.plans import traffic as T
 from martkit.plans.traffic_load import (CALENDAR_TABLE, DIMENSIONS, FACT_DDL, RECOUNT, append_dimensions, conform,
                                         dim_schema, load, schema)
+from martkit.session import small_methods
 from martkit.sources.catalog import MartStore, ensure_namespaces, store_for
 from martkit.sources.tables import read_table
 
@@ -41,8 +42,9 @@ def write_years(store: MartStore, table: str, rows: DataFrame, columns: StructTy
     """Write rows with a ``calendar_year`` as this run's and return their years; nothing is published yet."""
     spark, folder = store.spark, store.table_folder(table)
     # Rebalancing by year writes few files per year and still splits a large one over many tasks.
-    (rows.hint("rebalance", "calendar_year").withColumn("run_id", F.lit(store.run_id))
-     .write.mode("append").partitionBy("calendar_year", "run_id").parquet(folder))
+    with small_methods(spark):
+        (rows.hint("rebalance", "calendar_year").withColumn("run_id", F.lit(store.run_id))
+         .write.mode("append").partitionBy("calendar_year", "run_id").parquet(folder))
     spark.createDataFrame([], columns).write.mode("ignore").parquet(f"{folder}/calendar_year=0/run_id=none")
     written = spark.read.parquet(folder).where(F.col("run_id") == store.run_id)
     return [r["calendar_year"] for r in written.select("calendar_year").distinct().collect()]
@@ -97,7 +99,8 @@ def add_members(store: MartStore, staged: DataFrame) -> T.TrafficDimensions:
 
 def reload_years(store: MartStore, staged: DataFrame) -> DataFrame:
     """Replace every calendar year in which the staged rows have a fact row. Repeating it changes nothing."""
-    return publish_years(store, T.fact(staged, add_members(store, staged)))
+    with small_methods(store.spark):
+        return publish_years(store, T.fact(staged, add_members(store, staged)))
 
 
 def with_natural_keys(fact: DataFrame) -> DataFrame:
