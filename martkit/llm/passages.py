@@ -33,6 +33,8 @@ from .arrays import (flat_text, give_back_memory, joined, runs, text_slices, who
 from .storage import stored
 
 TASK_WINDOWS = 1_000_000    # windows whose repeats are settled before they are sent
+SORTED_WINDOWS = 200_000    # of these, about as many are sorted at once
+SENT_BYTES = 4_000_000      # packed arrays that a task passes on together
 INDEX_BYTES = 6_000_000     # text whose windows make up one block of the index
 TEXT_BYTES = 24_000_000     # text that is rewritten together
 LAST = 2**63 - 1
@@ -86,48 +88,78 @@ def _column(table, name: str, dtype) -> np.ndarray:
     return joined([_unpacked(x, dtype) for x in table.column(name).to_pylist()], dtype)
 
 
-def _repeats(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray, parts: int):
+def _range(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` ranges of equal width each hash lies in."""
+    return ((hashes >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
+
+
+def _repeats(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray):
     """Windows that a document with a smaller id has too, and which of all windows are new.
 
-    The first are packed rows, one for each part of the texts. The second are places in the input.
+    The first are arrays as in ``FOUND_TYPES``. The second are places in the input.
     """
     order = np.argsort(hashes, kind="stable")
     hashes, docs, starts = hashes[order], docs[order], starts[order]
     cuts = runs(hashes)
     if not len(order):
-        return [], order
+        return [np.zeros(0, kind) for kind in FOUND_TYPES.values()], order
     source = np.repeat(np.minimum.reduceat(docs, cuts[:-1]), np.diff(cuts))
     own = np.flatnonzero(docs == source)
     place = np.repeat(starts[own[np.searchsorted(own, cuts[:-1])]], np.diff(cuts))
     again = np.flatnonzero(docs > source)
-    part = docs[again] % parts
-    by_part = np.argsort(part, kind="stable")
-    again, part = again[by_part], part[by_part]
     # Low bits of the hash tell apart texts that share an id.
-    columns = [x[again] for x in (docs, starts, source, place)] + [hashes[again].astype(np.uint32)]
-    cuts = runs(part)
-    return [(int(part[a]), *(_packed(x[a:b]) for x in columns)) for a, b in zip(cuts[:-1], cuts[1:])], order[own]
+    return [x[again] for x in (docs, starts, source, place)] + [hashes[again].astype(np.uint32)], order[own]
+
+
+def _by_part(found: list[np.ndarray], parts: int):
+    """Repeated windows as packed rows, one for each part of the texts."""
+    part = found[0] % parts
+    order = np.argsort(part, kind="stable")
+    cuts = runs(part[order])
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        own = order[a:b]
+        yield int(part[own[0]]), *(_packed(x[own]) for x in found)
 
 
-def _rows(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+def _sent(rows, names: list[str]):
+    """Packed rows in batches of about ``SENT_BYTES``."""
     kinds = [pa.int32() if n in ("block", "part") else pa.binary() for n in names]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names)
+    held, size = [], 0
+
+    def batch():
+        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in held], kind) for k, kind in enumerate(kinds)], names)
+
+    for row in rows:
+        held.append(row)
+        size += sum(len(x) for x in row if isinstance(x, bytes))
+        if size >= SENT_BYTES:
+            yield batch()
+            held, size = [], 0
+    if held:
+        yield batch()
 
 
 def _settled(size: int, blocks: int, parts: int):
     names = ["block", "hashes", "part", *FOUND_TYPES]
 
-    def settle(held) -> pa.RecordBatch:
-        hashes, docs, starts = (np.concatenate(x) for x in zip(*held))
-        again, new = _repeats(hashes, docs, starts, parts)
-        rows = [(-1 - r[0], None, *r) for r in again]  # settled rows need no block and are dealt by their part
-        hashes, docs, starts = hashes[new], docs[new], starts[new]
-        block = ((hashes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
-        cuts = runs(block)
-        rows += [(int(block[a]), _packed(hashes[a:b]), None, _packed(docs[a:b]), _packed(starts[a:b]),
-                  None, None, None) for a, b in zip(cuts[:-1], cuts[1:])]
-        return _rows(rows, names)
+    def settle(held):
+        """Equal windows lie in one range of hashes, so ranges are settled one after the other."""
+        ranges = sum(len(hashes) for hashes, _, _ in held) // SORTED_WINDOWS + 1
+        found = []
+        for k in range(ranges):
+            own = [np.flatnonzero(_range(hashes, ranges) == k) for hashes, _, _ in held]
+            hashes, docs, starts = (np.concatenate([x[i] for x, i in zip(column, own)]) for column in zip(*held))
+            again, new = _repeats(hashes, docs, starts)
+            found.append(again)
+            hashes, docs, starts = hashes[new], docs[new], starts[new]
+            block = _range(hashes, blocks)
+            cuts = runs(block)
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                yield (int(block[a]), _packed(hashes[a:b]), None, _packed(docs[a:b]), _packed(starts[a:b]),
+                       None, None, None)
+        held.clear()
+        for row in _by_part([np.concatenate(x) for x in zip(*found)], parts):
+            yield -1 - row[0], None, *row  # settled rows need no block and are dealt by their part
 
     def work(batches):
         held, count = [], 0
@@ -142,11 +174,10 @@ def _settled(size: int, blocks: int, parts: int):
                 held.append((hashes[whole], docs, (whole - first[of[whole]]).astype(np.int32)))
                 count += len(whole)
             if count >= TASK_WINDOWS:
-                yield settle(held)
+                yield from _sent(settle(held), names)
                 held, count = [], 0
         if held:
-            yield settle(held)
-        held = []
+            yield from _sent(settle(held), names)
         give_back_memory()
 
     return work
@@ -168,8 +199,12 @@ def _looked_up(parts: int):
             cuts = runs(table.column("block").to_numpy())
             for a, b in zip(cuts[:-1], cuts[1:]):
                 own = table.slice(a, b - a)
-                yield _rows(_repeats(_column(own, "hashes", np.uint64), _column(own, "docs", np.int64),
-                                     _column(own, "starts", np.int32), parts)[0], names)
+                columns = [_column(own, "hashes", np.uint64), _column(own, "docs", np.int64),
+                           _column(own, "starts", np.int32)]
+                groups = len(columns[0]) // SORTED_WINDOWS + 1
+                group = columns[0] % np.uint64(groups)  # equal windows share a group
+                found = [_repeats(*(x[group == k] for x in columns))[0] for k in range(groups)]
+                yield from _sent(_by_part([np.concatenate(x) for x in zip(*found)], parts), names)
 
     return work
 

@@ -1,5 +1,8 @@
 """Factors of repeated passages, held against the words of their sources."""
 
+import tracemalloc
+
+import numpy as np
 import pyarrow as pa
 
 from martkit.llm import passages
@@ -45,3 +48,36 @@ def test_settled_rows_pass_through_batch_by_batch():
     found = passages._looked_up(parts=3)(batches())
     assert next(found).column("part").to_pylist() == [0] and read == [0]
     assert [batch.column("part").to_pylist() for batch in found] == [[1], [2]]
+
+
+def batches_of(texts):
+    return [pa.record_batch({"doc": pa.array([k], pa.int64()), "text": [text]}) for k, text in enumerate(texts)]
+
+
+def test_settling_holds_little_more_than_the_windows_and_sends_them_in_small_batches():
+    texts = [" ".join(map(str, range(k, k + 50_000))) for k in range(0, 1_000_000, 50_000)]
+    settle, sizes = passages._settled(13, blocks=40, parts=4), []
+    tracemalloc.start()
+    for batch in settle(batches_of(texts)):
+        sizes.append(batch.nbytes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(sizes) > 19_000_000 and max(sizes) < 6_000_000
+    assert peak < 70_000_000
+
+
+def test_repeats_are_the_same_however_many_windows_are_sorted_at_once(monkeypatch):
+    kinds = {"hashes": np.uint64, **passages.FOUND_TYPES}
+
+    def found():
+        """Every repeated window, from settling two tasks and looking up what they send."""
+        sent = [b for task in (batches_of(texts), batches_of(texts[::-1])) for b in passages._settled(3, 2, 3)(task)]
+        rows = pa.Table.from_batches(sent).sort_by("block").to_batches()
+        return sorted((row["part"], *window) for b in passages._looked_up(3)(rows) for row in b.to_pylist()
+                      for window in zip(*(passages._unpacked(row[n], kinds[n]).tolist() for n in passages.FOUND_TYPES)))
+
+    texts = [" ".join(words("w", n)) for n in (9, 30, 20, 40)]
+    whole = found()
+    monkeypatch.setattr(passages, "SORTED_WINDOWS", 7)
+    monkeypatch.setattr(passages, "SENT_BYTES", 50)
+    assert len(whole) > 80 and found() == whole
